@@ -1,0 +1,42 @@
+"""Exact sums of doubles: the same total whatever order the rows are added in.
+
+A running or grouped sum of doubles depends on the order of addition, which a
+distributed aggregate doesn't fix. Finite values are summed as decimals and the
+total is rounded to a double once; NaN and infinities are counted apart and
+decide the result the way IEEE addition would.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Scale and precision of the exact sum: readings carry two decimals; four keep them exact and
+# keep the scaled total below 2^53, so the final rounding to a double is correct.
+SUM_DECIMAL = "decimal(38,4)"
+INF = float("inf")
+
+
+def finite_part(x: Column) -> Column:
+    """``x`` as an exact decimal when finite, else null."""
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(INF)), x).cast(SUM_DECIMAL)
+
+
+def sum_parts(x: Column) -> dict[str, Column]:
+    """Aggregates (or window aggregates) whose combination is the exact sum of ``x``."""
+    return {
+        "_sum_dec": F.sum(finite_part(x)),
+        "_n_nan": F.sum(F.when(F.isnan(x), 1).otherwise(0)),
+        "_n_pinf": F.sum(F.when(x == F.lit(INF), 1).otherwise(0)),
+        "_n_ninf": F.sum(F.when(x == F.lit(-INF), 1).otherwise(0)),
+    }
+
+
+def combine_sum(dec: Column, n_nan: Column, n_pinf: Column, n_ninf: Column) -> Column:
+    """The double total from the parts: NaN wins, opposite infinities give NaN."""
+    return (
+        F.when((n_nan > 0) | ((n_pinf > 0) & (n_ninf > 0)), F.lit(float("nan")))
+        .when(n_pinf > 0, F.lit(INF))
+        .when(n_ninf > 0, F.lit(-INF))
+        .otherwise(F.coalesce(dec, F.lit(0).cast(SUM_DECIMAL)).cast("double"))
+    )
