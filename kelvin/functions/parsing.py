@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, the set a JVM String.trim() removes.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
-# Commas at the very end of a line: splitting drops the empty fields they leave.
-_TRAILING_COMMAS = r",+\z"
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 # A timestamp: optional sign and decimal digits (range is checked by the cast).
 TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 # A temperature: signed decimal with optional fraction and exponent, or NaN / Infinity.
@@ -25,36 +23,49 @@ BAD_TEMPERATURE = "bad_temperature"
 
 def control_trim(c: Column) -> Column:
     """Strip U+0000..U+0020 from both ends; no-break space and byte-order mark stay."""
-    return F.regexp_replace(c, _CONTROL_EDGES, "")
+    return F.trim(c, F.lit(CONTROL_CHARS))
 
 
 def split_fields(line: Column) -> Column:
     """Split at every comma, dropping empty fields at the end of the list."""
-    return F.split(F.regexp_replace(line, _TRAILING_COMMAS, ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
+
+
+def valid_timestamp(text: Column) -> Column:
+    """The trimmed timestamp field as a bigint, or null when it isn't a signed 64-bit integer."""
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("bigint"))
+
+
+def valid_temperature(text: Column) -> Column:
+    """The trimmed temperature field as a double, or null when it isn't a number."""
+    return F.when(text.rlike(TEMPERATURE_PATTERN), text.try_cast("double"))
+
+
+def failure_reason(n_fields: Column, ts: Column, temperature: Column) -> Column:
+    """The first rule a line breaks, or null for a valid line."""
+    return (
+        F.when(n_fields.isNull() | (n_fields < 3), F.lit(TOO_FEW_FIELDS))
+        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(temperature.isNull(), F.lit(BAD_TEMPERATURE))
+    )
 
 
 def parse_reading_line(line: Column) -> Column:
-    """A struct (sensor_id, ts, temperature, reason) for one reading line.
+    """A struct (sensor_id, ts, temperature, reason) for one reading line, as one expression.
 
     ``reason`` is null for a valid line, otherwise the first rule it breaks:
     too_few_fields, bad_timestamp or bad_temperature. The typed fields are null
-    on an invalid line.
+    on an invalid line. DataFrame jobs use ``kelvin.operators.parse.with_parsed``,
+    which evaluates each step once.
     """
     fields = split_fields(line)
-    enough = F.size(fields) >= 3
-    sid = control_trim(F.get(fields, 0))
-    ts_text = control_trim(F.get(fields, 1))
-    temp_text = control_trim(F.get(fields, 2))
-    ts = F.when(ts_text.rlike(TIMESTAMP_PATTERN), ts_text.try_cast("bigint"))
-    temp = F.when(temp_text.rlike(TEMPERATURE_PATTERN), temp_text.try_cast("double"))
-    reason = (
-        F.when(line.isNull() | ~enough, F.lit(TOO_FEW_FIELDS))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(temp.isNull(), F.lit(BAD_TEMPERATURE))
-    )
+    n = F.when(line.isNotNull(), F.size(fields))
+    ts = valid_timestamp(control_trim(F.get(fields, 1)))
+    temp = valid_temperature(control_trim(F.get(fields, 2)))
+    reason = failure_reason(n, ts, temp)
     valid = reason.isNull()
     return F.struct(
-        F.when(valid, sid).alias("sensor_id"),
+        F.when(valid, control_trim(F.get(fields, 0))).alias("sensor_id"),
         F.when(valid, ts).alias("ts"),
         F.when(valid, temp).alias("temperature"),
         reason.alias("reason"),

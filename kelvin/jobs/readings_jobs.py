@@ -161,8 +161,8 @@ def latest_reading_per_sensor_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 LATEST_READING_PER_SENSOR_SQL = """
-SELECT sensor_id, max(seq) AS seq, arg_max(ts_ms, seq) AS ts_ms, arg_max(temperature, seq) AS temperature
-FROM readings WHERE temperature IS NOT NULL GROUP BY sensor_id
+SELECT sensor_id, seq, ts_ms, temperature FROM readings WHERE temperature IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY seq DESC) = 1
 """
 
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.functions.parsing import parse_reading_line
+from kelvin.functions.parsing import (
+    control_trim,
+    failure_reason,
+    split_fields,
+    valid_temperature,
+    valid_timestamp,
+)
+from kelvin.plans.partitioning import spread
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -17,8 +24,43 @@ def text_scan(lines: DataFrame) -> DataFrame:
 
 
 def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_p``, the parsed struct of ``line_col`` (see ``parse_reading_line``)."""
-    return lines.withColumn("_p", parse_reading_line(F.col(line_col)))
+    """Add ``_p``: struct (sensor_id, ts, temperature, reason) parsed from ``line_col``.
+
+    The parse runs in stages, each a projection of the one before (split,
+    trim, typed fields, reason), and its result leaves through a one-row
+    generator. The optimizer moves no filter on generated columns below a
+    generator, so filters on the parse stay after it: each step is evaluated
+    once per line, after any spreading exchange.
+    """
+    line = F.col(line_col)
+    staged = (
+        spread(lines)
+        .withColumn("_fields", split_fields(line))
+        .withColumn("_n", F.when(line.isNotNull(), F.size("_fields")))
+        .withColumn("_sid", control_trim(F.get("_fields", 0)))
+        .withColumn("_ts_text", control_trim(F.get("_fields", 1)))
+        .withColumn("_temp_text", control_trim(F.get("_fields", 2)))
+        .withColumn("_ts", valid_timestamp(F.col("_ts_text")))
+        .withColumn("_temp", valid_temperature(F.col("_temp_text")))
+        .withColumn("_reason", failure_reason(F.col("_n"), F.col("_ts"), F.col("_temp")))
+    )
+    valid = F.col("_reason").isNull()
+    result = F.struct(
+        F.when(valid, F.col("_sid")).alias("_p_sensor_id"),
+        F.when(valid, F.col("_ts")).alias("_p_ts"),
+        F.when(valid, F.col("_temp")).alias("_p_temperature"),
+        F.col("_reason").alias("_p_reason"),
+    )
+    generated = staged.select(*[F.col(c) for c in lines.columns], F.inline(F.array(result)))
+    return generated.select(
+        *[F.col(c) for c in lines.columns],
+        F.struct(
+            F.col("_p_sensor_id").alias("sensor_id"),
+            F.col("_p_ts").alias("ts"),
+            F.col("_p_temperature").alias("temperature"),
+            F.col("_p_reason").alias("reason"),
+        ).alias("_p"),
+    )
 
 
 def _fail_on_invalid(parsed: DataFrame, where: str) -> DataFrame:

@@ -164,15 +164,18 @@ def readings_dedup(readings: DataFrame) -> DataFrame:
 def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
     """Each sensor's reading with the largest seq (last to arrive); null temperatures left out.
 
-    A grouped ``max`` over a struct led by seq: partial aggregation combines map
-    side, so a hot sensor costs one row per task before the shuffle.
+    ``max`` and ``max_by`` on seq keep fixed-width buffers, so the aggregate is
+    hashed and combines map side: a hot sensor costs one row per task before
+    the shuffle.
     """
-    last = F.max(F.struct("seq", "ts_ms", "temperature")).alias("_last")
     return (
         readings.where(F.col("temperature").isNotNull())
         .groupBy("sensor_id")
-        .agg(last)
-        .select("sensor_id", "_last.seq", "_last.ts_ms", "_last.temperature")
+        .agg(
+            F.max("seq").alias("seq"),
+            F.max_by("ts_ms", "seq").alias("ts_ms"),
+            F.max_by("temperature", "seq").alias("temperature"),
+        )
     )
 
 

@@ -1,0 +1,22 @@
+"""Input partitioning for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than task slots before per-row work.
+
+    A small landed table can be one Parquet row group and so one scan task;
+    parsing it would then use one core. Inputs already split into at least
+    ``min_partitions`` (default: the cluster's parallelism), as any large input
+    is, pass unchanged, so at scale this adds no shuffle. Streams pass
+    unchanged too: each micro-batch is sized by its trigger.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

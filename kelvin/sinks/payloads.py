@@ -34,10 +34,12 @@ def topic_messages(readings: DataFrame, topic: str = SINK_TOPIC, keep: tuple[str
 def last_arrival(readings: DataFrame, order: list[str], value: str = "temperature") -> DataFrame:
     """sensor_id and ``value`` of each sensor's last row in ``order`` (one write per sensor).
 
-    A grouped maximum over a struct led by the order columns; it combines map
-    side, so a hot sensor costs one row per task before the shuffle, and copies
-    of one arrival can't disagree.
+    A grouped maximum by the order columns; it combines map side, so a hot
+    sensor costs one row per task before the shuffle, and copies of one arrival
+    can't disagree. A single order column keeps the aggregate hashed.
     """
+    if len(order) == 1:
+        return readings.groupBy("sensor_id").agg(F.max_by(value, order[0]).alias(value))
     last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
     return readings.groupBy("sensor_id").agg(last).select("sensor_id", F.col("_last._v").alias(value))
 
