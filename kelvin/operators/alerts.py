@@ -99,7 +99,8 @@ def _fold_segments(timer_ms: int):
                     armed, due = True, int(ts[i]) + timer_ms
                 elif fall[i]:
                     armed = False
-            yield pd.DataFrame({"sensor_id": out_id, "due_ms": pd.array(out_due, dtype="int64")})
+            if out_id:
+                yield pd.DataFrame({"sensor_id": out_id, "due_ms": pd.array(out_due, dtype="int64")})
         if armed:
             yield pd.DataFrame({"sensor_id": [key[0]], "due_ms": pd.array([due], dtype="int64")})
 

@@ -53,7 +53,8 @@ def keyed_fold(
                     last = row[dedup_on]
                 emitted, state = step(row, state)
                 out.extend(emitted)
-            yield pd.DataFrame(out, columns=names)
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     ship_package(df.sparkSession)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)

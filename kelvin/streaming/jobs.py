@@ -175,6 +175,8 @@ def _jump_state(threshold: float):
                 out_f.append(files[i]); out_n.append(int(nos[i])); out_p.append(prev); out_t.append(t)
             prev, has_prev = t, True
         state.update((float(prev),))
+        if not out_f:
+            return
         yield pd.DataFrame(
             {"file_name": out_f, "line_no": pd.array(out_n, dtype="int64"), "sensor_id": sid,
              "previous": pd.array(out_p, dtype="float64"), "temperature": pd.array(out_t, dtype="float64")}
@@ -343,6 +345,8 @@ def _rising_state(timer_ms: int):
                     armed = False
             prev, has_prev = t, True
         state.update((float(prev), bool(has_prev), bool(armed), int(due)))
+        if not fired:
+            return
         yield pd.DataFrame(
             {"sensor_id": sid, "due_ms": pd.array(fired, dtype="int64"), "message": sid + RISING_SUFFIX}
         )
