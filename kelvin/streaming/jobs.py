@@ -546,3 +546,82 @@ def window_min_engine_watermark(
     )
     w = agg.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _trigger(w, available_now, None).start(f"{out_dir}/windows")
+
+
+# ---- wall-clock timers -------------------------------------------------------------------------
+
+_WALL_OUT = "sensor_id string, fired_at_ms long, armed_at_ms long, message string"
+_WALL_STATE = "previous double, armed boolean, due long"
+_NO_TIMER = -1
+
+
+def _wall_clock_rising(timer_ms: int, initial: float, cancel_on_fall: bool):
+    def fn(key, pdfs, state):
+        (sid,) = key
+        now = int(state.getCurrentProcessingTimeMs())
+        if state.exists:
+            prev, armed, due = state.get
+        else:
+            prev, armed, due = initial, False, _NO_TIMER
+        fired = []
+        if due != _NO_TIMER and (state.hasTimedOut or due <= now):
+            fired.append(int(due))
+            due, armed = _NO_TIMER, False
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                pdf = pdf.sort_values(BUS_ORDER, kind="stable")
+                for t in pdf["temperature"].to_numpy(dtype=float):
+                    if not math.isnan(t) and not math.isnan(prev):
+                        if t > prev and not armed:
+                            armed = True
+                            if due == _NO_TIMER:
+                                due = now + timer_ms
+                        elif t < prev:
+                            armed = False
+                            if cancel_on_fall:
+                                due = _NO_TIMER
+                    prev = float(t)
+        state.update((float(prev), bool(armed), int(due)))
+        if due != _NO_TIMER:
+            state.setTimeoutDuration(max(1, due - now))
+        if fired:
+            yield pd.DataFrame({
+                "sensor_id": [sid] * len(fired),
+                "fired_at_ms": pd.array([now] * len(fired), dtype="int64"),
+                "armed_at_ms": pd.array([d - timer_ms for d in fired], dtype="int64"),
+                "message": [sid + RISING_SUFFIX] * len(fired),
+            })
+
+    return fn
+
+
+def rising_alert_processing_time(
+    records: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    timer_ms: int = TIMER_MS,
+    initial: float = 0.0,
+    cancel_on_fall: bool = False,
+    interval: str = "500 milliseconds",
+) -> StreamingQuery:
+    """The rising alert on wall-clock timers, as the sample job wrote it.
+
+    A rise arms a timer ``timer_ms`` after the batch's processing time unless
+    the sensor is armed; the first reading is compared with ``initial``
+    (0.0). A fall clears the armed flag, and with ``cancel_on_fall=False``
+    leaves the pending timer to fire anyway. One timer is pending per sensor
+    at a time (a rise while one is pending keeps the earlier one). Output
+    depends on the wall clock.
+    """
+    ship_package(records.sparkSession)
+    parsed = P.with_parsed(records, "value")
+    valid = parsed.where(F.col("_p.reason").isNull()).select(
+        "kafka_partition", "kafka_offset",
+        F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.temperature").alias("temperature"),
+    )
+    alerts = valid.groupBy("sensor_id").applyInPandasWithState(
+        _wall_clock_rising(timer_ms, initial, cancel_on_fall), _WALL_OUT, _WALL_STATE, "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    w = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    return w.trigger(processingTime=interval).start(f"{out_dir}/alerts")
