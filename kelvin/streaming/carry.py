@@ -33,16 +33,25 @@ class BatchCarry:
         ids = []
         for st in self._fs.listStatus(self._path):
             name = st.getPath().getName()
-            if name.endswith(".json"):
+            if name.endswith(".json") and not name.startswith("_"):
                 ids.append(int(name[: -len(".json")]))
         return sorted(ids)
 
     def before(self, batch_id: int, default: Any = None) -> Any:
-        """The value stored by the latest batch before ``batch_id``."""
+        """The value stored by the latest batch before ``batch_id``.
+
+        Normally that is ``batch_id - 1``, found without listing the folder;
+        the folder is listed only when batches were skipped.
+        """
+        direct = self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{batch_id - 1}.json")
+        if batch_id > 0 and self._fs.exists(direct):
+            return self._read(direct)
         earlier = [i for i in self._ids() if i < batch_id]
         if not earlier:
             return default
-        p = self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{earlier[-1]}.json")
+        return self._read(self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{earlier[-1]}.json"))
+
+    def _read(self, p) -> Any:
         stream = self._fs.open(p)
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
