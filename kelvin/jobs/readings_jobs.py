@@ -220,11 +220,14 @@ def partition_map(readings: DataFrame) -> DataFrame:
         state = {"rows": 0}
         try:
             for pdf in batches:
-                temps = pdf["temperature"].to_numpy()
-                nulls = pdf["_null"].to_numpy(dtype=bool)
-                texts = [
-                    None if null else java_double_text(float(t)) for t, null in zip(temps, nulls)
-                ]
+                # Render each distinct bit pattern once (keeps -0.0 apart from 0.0).
+                bits = pdf["temperature"].to_numpy(dtype=np.float64).view(np.int64)
+                uniq, inverse = np.unique(bits, return_inverse=True)
+                rendered = np.array(
+                    [java_double_text(float(v)) for v in uniq.view(np.float64)], dtype=object
+                )
+                texts = rendered[inverse]
+                texts[pdf["_null"].to_numpy(dtype=bool)] = None
                 state["rows"] += len(texts)
                 yield pd.DataFrame({"seq": pdf["seq"], "temperature_text": texts, "task": task})
         finally:

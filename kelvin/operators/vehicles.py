@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.functions.parsing import control_trim
+from kelvin.plans.partitioning import spread
 
 TOPIC = "vehicle-notify"
 
@@ -39,22 +40,31 @@ def _typed(value: Column, sql_type: str, schema_name: str) -> Column:
 
 
 def with_notice(records: DataFrame) -> DataFrame:
-    """Add ``_reason`` (null when accepted) and the four typed fields."""
-    v = F.try_parse_json(F.col("value"))
-    shape = F.schema_of_variant(v)
-    reason = (
-        F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit(MISSING))
-        .when(v.isNull(), F.lit(MALFORMED))
-        .when(~shape.startswith("OBJECT"), F.lit(NOT_OBJECT))
-    )
-    obj = F.when(reason.isNull(), F.try_variant_get(v, "$", "map<string,variant>"))
-    out = records.withColumn("_reason", reason).withColumn("_obj", obj)
-    for name in ID_FIELDS:
-        out = out.withColumn(name, _typed(_field(F.col("_obj"), FIELD_KEYS[name]), "bigint", "BIGINT"))
-    out = out.withColumn(
-        "info_ids", _typed(_field(F.col("_obj"), FIELD_KEYS["info_ids"]), "string", "STRING")
+    """Add ``_reason`` (null when accepted) and the four typed fields.
+
+    Each message is parsed once: the VARIANT, its shape and its key map are
+    staged columns, and the typed fields leave through a one-row generator, so
+    the optimizer can't copy the parse into later filters.
+    """
+    cols = records.columns
+    staged = (
+        spread(records)
+        .withColumn("_v", F.try_parse_json(F.col("value")))
+        .withColumn("_shape", F.schema_of_variant("_v"))
+        .withColumn(
+            "_reason_n",
+            F.when(F.col("value").isNull() | (F.col("value") == ""), F.lit(MISSING))
+            .when(F.col("_v").isNull(), F.lit(MALFORMED))
+            .when(~F.col("_shape").startswith("OBJECT"), F.lit(NOT_OBJECT)),
+        )
+        .withColumn(
+            "_obj", F.when(F.col("_reason_n").isNull(), F.try_variant_get("_v", "$", "map<string,variant>"))
+        )
     )
-    return out.drop("_obj")
+    fields = [_typed(_field(F.col("_obj"), FIELD_KEYS[n]), "bigint", "BIGINT").alias(n) for n in ID_FIELDS]
+    fields.append(_typed(_field(F.col("_obj"), FIELD_KEYS["info_ids"]), "string", "STRING").alias("info_ids"))
+    result = F.struct(F.col("_reason_n").alias("_reason"), *fields)
+    return staged.select(*[F.col(c) for c in cols], F.inline(F.array(result)))
 
 
 def json_ingest(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:

@@ -88,7 +88,9 @@ def test_rising_alert_first_reading_from_zero(edge):
 
 @pytest.mark.parametrize("rows_per_bucket", [1_000_000, 3])
 def test_lateness(edge, rows_per_bucket):
-    late = lambda df: sorted(r["seq"] for r in df.where("is_late").collect())
+    def late(df):
+        return sorted(r["seq"] for r in df.where("is_late").collect())
+
     assert late(L.lateness_audit(edge, 1, rows_per_bucket=rows_per_bucket)) == [9]
     assert late(L.lateness_ascending(edge, rows_per_bucket=rows_per_bucket)) == [9]
     assert late(L.lateness_audit(edge, 60, rows_per_bucket=rows_per_bucket)) == []
@@ -185,6 +187,20 @@ def test_filters(spark):
     assert sorted(r["value"] for r in R.filter_odd_tag(recs).collect()) == [-3, 7]
 
 
+def test_partition_map_renders_like_the_jvm(spark, small_dir):
+    from kelvin.jobs import readings_jobs as rj
+
+    readings = spark.read.parquet(f"{small_dir}/readings.parquet")
+    mapped = rj.partition_map(readings)
+    want = {r["seq"]: r["t"] for r in readings.select("seq", F.col("temperature").cast("string").alias("t")).collect()}
+    rows = mapped.collect()
+    assert len(rows) == readings.count()
+    assert all(r["task"] is not None for r in rows)
+    assert all(r["temperature_text"] == want[r["seq"]] for r in rows)
+    assert [rj.java_double_text(x) for x in (-0.0, 0.001, 1e7, 123456.75, 1e-4, float("-inf"))] == [
+        "-0.0", "0.001", "1.0E7", "123456.75", "1.0E-4", "-Infinity"]
+
+
 def test_connect_status(spark):
     df = spark.createDataFrame(EDGE_ROWS, SCHEMA)
     got = {r["seq"]: (r["status"], r["temperature"]) for r in R.connect_status(R.route_split(df)).collect()}
