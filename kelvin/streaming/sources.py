@@ -36,7 +36,8 @@ def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     """Raw text files landing in ``landing_dir`` as (file_name, line_no, line, landed_at).
 
     Each file is read whole and split at LF, so line numbers are exact; a CR
-    before the LF stays in the line, as the file holds it.
+    before the LF stays in the line, as the file holds it. The LF that ends the
+    last line ends it; it doesn't start another, empty one.
     """
     use_utc(spark)
     files = (
@@ -52,7 +53,9 @@ def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
         )
     )
     return files.select(
-        "file_name", "landed_at", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "line")
+        "file_name",
+        "landed_at",
+        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)).alias("_pos", "line"),
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
 
 

@@ -102,3 +102,19 @@ def test_word_count_stream_running_counts(spark, tmp_path):
     assert got == [(0, 1, "hello", 1), (0, 2, "world", 1), (1, 1, "hello", 2), (1, 2, "hello", 3),
                    (3, 1, "world", 2), (3, 2, "hello", 4)]
     assert not math.isnan(len(got))
+
+
+def test_text_landing_keeps_lines_as_written(spark, tmp_path):
+    landing = tmp_path / "text"
+    landing.mkdir()
+    # Made-up landed files: one with CRLF endings and a blank line, one without a final newline.
+    (landing / "a.csv").write_bytes(b"s1, 1, 2.5\r\n\r\ns2, 2, 3.0\r\n")
+    (landing / "b.csv").write_bytes(b"\xef\xbb\xbfs3, 3, 1.0\ns4,4,n/a")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    from kelvin.streaming.sources import landed_text_stream
+
+    J.line_stream(landed_text_stream(spark, str(landing), 1), out, ckpt).awaitTermination()
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["value"])
+                 for r in spark.read.parquet(f"{out}/lines").collect())
+    assert got == [("a.csv", 1, "s1, 1, 2.5\r"), ("a.csv", 2, "\r"), ("a.csv", 3, "s2, 2, 3.0\r"),
+                   ("b.csv", 1, "﻿s3, 3, 1.0"), ("b.csv", 2, "s4,4,n/a")]
