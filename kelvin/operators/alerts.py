@@ -23,9 +23,11 @@ from kelvin.operators.keyed import KEY, jump_alert, with_previous
 from kelvin.operators.readings import freezing_message
 from kelvin.plans.segmented import (
     DEFAULT_ROWS_PER_BUCKET,
+    Buckets,
     carry_from_earlier_buckets,
     earlier_buckets,
     keyed_segments,
+    plan_buckets,
     running_in_bucket,
 )
 from kelvin.session import ship_package
@@ -41,12 +43,12 @@ def rising_message(sensor_id):
     return F.concat(sensor_id, F.lit(RISING_SUFFIX))
 
 
-def _steps(readings: DataFrame, initial: float | None, rows_per_bucket: int) -> DataFrame:
+def _steps(readings: DataFrame, initial: float | None, rows_per_bucket: int, buckets: Buckets) -> DataFrame:
     """Readings with event time and temperature, each seq once, with rise/fall flags."""
     base = readings.where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()).select(
         "seq", "sensor_id", "ts_ms", "temperature"
     )
-    prev = with_previous(base, rows_per_bucket=rows_per_bucket)
+    prev = with_previous(base, rows_per_bucket=rows_per_bucket, buckets=buckets)
     p = F.col("previous")
     if initial is not None:
         p = F.coalesce(p, F.lit(float(initial)))
@@ -59,9 +61,9 @@ def _steps(readings: DataFrame, initial: float | None, rows_per_bucket: int) ->
     )
 
 
-def _segments(steps: DataFrame, rows_per_bucket: int) -> DataFrame:
+def _segments(steps: DataFrame, rows_per_bucket: int, buckets: Buckets) -> DataFrame:
     """Add ``segment``: the number of falls before the row (a fall closes its segment)."""
-    seg = keyed_segments(steps, KEY, "seq", rows_per_bucket, dedup=False)
+    seg = keyed_segments(steps, KEY, "seq", rows_per_bucket, dedup=False, buckets=buckets)
     falls = F.col("fall").cast("long")
     joined = carry_from_earlier_buckets(
         seg, KEY, {"_falls": F.sum(falls)}, {"_c_falls": F.sum("_falls").over(earlier_buckets(KEY))}
@@ -112,6 +114,7 @@ def rising_alert(
     timer_ms: int = TIMER_MS,
     initial: float | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """sensor_id, due_ms, message for every timer that fires, on event time ``ts_ms``.
 
@@ -120,7 +123,8 @@ def rising_alert(
     the previous value, unless ``initial`` gives it one to compare with.
     """
     ship_package(readings.sparkSession)
-    segs = _segments(_steps(readings, initial, rows_per_bucket), rows_per_bucket)
+    buckets = buckets or plan_buckets(readings, "seq", rows_per_bucket)
+    segs = _segments(_steps(readings, initial, rows_per_bucket, buckets), rows_per_bucket, buckets)
     keys = ["sensor_id", "segment"]
     fired = (
         segs.repartition(*keys)
@@ -135,7 +139,11 @@ ALERT_COLUMNS = ["alert_type", "sensor_id", "seq", "event_ms", "temperature", "m
 
 
 def alert_feed(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Freezing, jump and rising alerts over the readings (each seq once) in one table."""
+    """Freezing, jump and rising alerts over the readings (each seq once) in one table.
+
+    The seq buckets are planned once and shared by the jump and rising scans.
+    """
+    buckets = plan_buckets(readings, "seq", rows_per_bucket)
     t = F.col("temperature")
     freezing = (
         readings.where((t < F.lit(32.0)) & ~F.isnan(t))
@@ -150,7 +158,7 @@ def alert_feed(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
         )
     )
     jumps = (
-        jump_alert(readings, rows_per_bucket=rows_per_bucket, extra=("ts_ms",))
+        jump_alert(readings, rows_per_bucket=rows_per_bucket, extra=("ts_ms",), buckets=buckets)
         .select(
             F.lit("jump").alias("alert_type"),
             "sensor_id",
@@ -160,7 +168,7 @@ def alert_feed(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
             F.lit(None).cast("string").alias("message"),
         )
     )
-    rising = rising_alert(readings, rows_per_bucket=rows_per_bucket).select(
+    rising = rising_alert(readings, rows_per_bucket=rows_per_bucket, buckets=buckets).select(
         F.lit("rising").alias("alert_type"),
         "sensor_id",
         F.lit(None).cast("long").alias("seq"),

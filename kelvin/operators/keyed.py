@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kelvin.functions.numeric import combine_sum, sum_parts
 from kelvin.plans.segmented import (
     BUCKET,
+    Buckets,
     DEFAULT_ROWS_PER_BUCKET,
     carry_from_earlier_buckets,
     earlier_buckets,
@@ -92,9 +93,10 @@ def with_previous(
     value: str = "temperature",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup: bool = True,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``previous``: the key's preceding ``value`` in order (null for its first row)."""
-    seg = keyed_segments(readings, keys, order_col, rows_per_bucket, dedup=dedup)
+    seg = keyed_segments(readings, keys, order_col, rows_per_bucket, dedup=dedup, buckets=buckets)
     joined = carry_from_earlier_buckets(
         seg,
         keys,
@@ -120,6 +122,7 @@ def jump_alert(
     initial: float | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     extra: tuple[str, ...] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """seq, sensor_id, previous, temperature (and ``extra`` columns) for each jump above ``threshold``.
 
@@ -129,6 +132,7 @@ def jump_alert(
     prev = with_previous(
         _readings_with_temperature(readings).select("seq", "sensor_id", "temperature", *extra),
         rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     previous = F.col("previous")
     if initial is not None:

@@ -66,14 +66,16 @@ def exclusive_prefix_max(
     values: dict[str, Column],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup: bool = True,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add, for each ``name: value``, the maximum of ``value`` over rows with a smaller ``order_col``.
 
     A result is null while no earlier row has a non-null value. Rows sharing an
     order value are exact copies; with ``dedup`` one of them is kept. Several
-    maxima share one exchange.
+    maxima share one exchange. ``buckets`` planned once for an input serve any
+    filtered part of it.
     """
-    buckets = plan_buckets(df, order_col, rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order_col, rows_per_bucket)
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     b = df.withColumn(BUCKET, buckets.column())
     for name, value in values.items():
@@ -109,12 +111,14 @@ def keyed_segments(
     order_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup: bool = True,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Hash-partition rows by (keys, bucket of order_col), one exchange for everything after.
 
     With ``dedup``, rows sharing an order value (exact copies) are cut to one.
+    ``buckets`` planned once for an input serve any filtered part of it.
     """
-    buckets = plan_buckets(df, order_col, rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order_col, rows_per_bucket)
     seg = df.withColumn(BUCKET, buckets.column()).repartition(*keys, BUCKET)
     if dedup:
         w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
@@ -133,7 +137,7 @@ def carry_from_earlier_buckets(
     """Join to each (key, bucket) the combination of the key's earlier buckets.
 
     ``summaries`` are aggregates per (key, bucket); ``carries`` are window
-    expressions over them, written with ``over_earlier(...)`` or ``over_all_to_here``.
+    expressions over them, written with ``earlier_buckets`` or ``first_bucket``.
     """
     summary = seg.groupBy(*keys, BUCKET).agg(*[c.alias(n) for n, c in summaries.items()])
     carry = summary.select(*keys, BUCKET, *[c.alias(n) for n, c in carries.items()])
