@@ -123,23 +123,26 @@ FROM ({_PARSED}) WHERE reason IS NULL AND starts_with(sensor_id, 'sensor_2')
 """
 
 
-def ingest_landed_readings(
-    spark: SparkSession, lines: DataFrame, table_dir: str, rejects_dir: str, manifest_dir: str
-) -> None:
-    """Load each landed file once: typed rows to ``table_dir``, bad lines to ``rejects_dir``.
-
-    ``manifest_dir`` lists the files already loaded; a rerun skips them, and a
-    re-landed copy of a file adds nothing. The parse is staged once and read
-    back for the three appends; the manifest is written last, so a run that
-    dies before it is redone whole.
+def ingest_landed_readings(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
+    """Load each landed file once into ``out_dir``: typed rows, rejects and a manifest.
+
+    Every run writes its own ``run=<id>`` folders: the parse is staged once,
+    then the typed rows and the rejects are written, and the manifest entry
+    (the run's file names) is written last. Only runs listed in the manifest
+    count, so a run that dies part-way leaves nothing visible and its files are
+    loaded again by the next run; a rerun skips files already listed, and a
+    re-landed copy of a file adds nothing. Returns the run id.
     """
+    import uuid
+
+    run = uuid.uuid4().hex
     try:
-        loaded = spark.read.parquet(manifest_dir).select("file_name")
+        loaded = spark.read.parquet(f"{out_dir}/manifest").select("file_name")
         fresh = lines.join(loaded, "file_name", "left_anti")
     except AnalysisException:
         fresh = lines
     fresh = fresh.dropDuplicates(["file_name", "line_no"])
-    stage = f"{manifest_dir}_stage/{scratch_path(spark, 'stage').rsplit('/', 1)[-1]}"
+    stage = f"{out_dir}/stage/run={run}"
     P.with_parsed(fresh).select(
         "file_name", "line_no", "line", "landed_at",
         F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.ts").alias("ts"),
@@ -148,13 +151,21 @@ def ingest_landed_readings(
     staged = spark.read.parquet(stage)
     staged.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "sensor_id", "ts", "temperature", "landed_at"
-    ).write.mode("append").parquet(table_dir)
+    ).write.parquet(f"{out_dir}/readings/run={run}")
     staged.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
-    ).write.mode("append").parquet(rejects_dir)
+    ).write.parquet(f"{out_dir}/rejects/run={run}")
     staged.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines")
-    ).write.mode("append").parquet(manifest_dir)
+    ).write.parquet(f"{out_dir}/manifest/run={run}")
+    return run
+
+
+def ingested(spark: SparkSession, out_dir: str, table: str = "readings") -> DataFrame:
+    """The rows of ``table`` ('readings' or 'rejects') from committed runs only."""
+    committed = spark.read.parquet(f"{out_dir}/manifest").select("run").distinct()
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    return rows.join(F.broadcast(committed), "run", "left_semi").drop("run")
 
 
 def readings_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,8 +173,8 @@ def readings_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "readings_ingest")
     lines = _lines(spark, tables_dir)
     for _ in range(2):
-        ingest_landed_readings(spark, lines, f"{out}/readings", f"{out}/rejects", f"{out}/manifest")
-    return spark.read.parquet(f"{out}/readings")
+        ingest_landed_readings(spark, lines, out)
+    return ingested(spark, out).select("file_name", "line_no", "sensor_id", "ts", "temperature", "landed_at")
 
 
 READINGS_INGEST_SQL = f"""
