@@ -27,16 +27,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their outputs: the checkpoint root, else the session's table location.
+
+    ``spark.sql.warehouse.dir`` is the folder Spark itself writes managed tables
+    to, so a session without a checkpoint folder still writes outputs where
+    the cluster keeps tables.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/kelvin/{job}/{uuid.uuid4().hex}"
+    """A fresh folder below the output root for one run of ``job``."""
+    return f"{output_root(spark)}/kelvin/{job}/{uuid.uuid4().hex}"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 
     Jobs that run Python on executors (mapInPandas folds, writers) call this
-    once; the package is zipped below the checkpoint root and added with
+    once; the package is zipped below the output root and added with
     ``addPyFile``, the way code reaches every executor of a cluster.
     """
     import importlib.util
@@ -47,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.getLocalProperty("kelvin.shipped") == "1" or getattr(sc, "_kelvin_shipped", False):
         return
     pkg_dir = os.path.dirname(importlib.util.find_spec("kelvin").origin)
-    root = checkpoint_root(spark)
+    root = output_root(spark)
     local = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local:
         import tempfile
