@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -101,7 +100,6 @@ def test_word_count_stream_running_counts(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/counts").collect())
     assert got == [(0, 1, "hello", 1), (0, 2, "world", 1), (1, 1, "hello", 2), (1, 2, "hello", 3),
                    (3, 1, "world", 2), (3, 2, "hello", 4)]
-    assert not math.isnan(len(got))
 
 
 def test_text_landing_keeps_lines_as_written(spark, tmp_path):
