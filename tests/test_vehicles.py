@@ -51,3 +51,32 @@ def test_info_ids(records):
     items = [(r["kafka_offset"], r["pos"], r["info_id"])
              for r in V.vehicle_info_ids(V.json_ingest(records)).orderBy("kafka_offset", "pos").collect()]
     assert items == [(0, 1, "1"), (0, 2, "2"), (0, 3, "3"), (1, 1, "4")]
+
+
+def test_dedup_and_hourly_counts_match_brute_force(spark, small_dir):
+    from collections import defaultdict
+
+    from kelvin.jobs import ingest_jobs as ing
+
+    notices = ing._notices(spark, small_dir).collect()
+    first, copies = {}, defaultdict(int)
+    hourly = defaultdict(set)
+    for n in notices:
+        if n["notification_id"] is None:
+            continue
+        copies[n["notification_id"]] += 1
+        key = (n["kafka_ts"], n["kafka_partition"], n["kafka_offset"])
+        if n["notification_id"] not in first or key < first[n["notification_id"]][0]:
+            first[n["notification_id"]] = (key, n)
+        if n["subscribe_id"] is not None:
+            hour = n["kafka_ts"].replace(minute=0, second=0, microsecond=0)
+            hourly[(n["subscribe_id"], hour)].add(n["notification_id"])
+    got = {r["notification_id"]: r for r in ing.vehicle_notice_dedup_job(spark, small_dir).collect()}
+    assert got.keys() == first.keys()
+    for nid, (_, n) in first.items():
+        r = got[nid]
+        assert (r["kafka_partition"], r["kafka_offset"], r["id"], r["subscribe_id"], r["info_ids"], r["copies"]) == (
+            n["kafka_partition"], n["kafka_offset"], n["id"], n["subscribe_id"], n["info_ids"], copies[nid])
+    counts = {(r["subscribe_id"], r["hour_start"]): r["notifications"]
+              for r in ing.subscription_notice_counts_job(spark, small_dir).collect()}
+    assert counts == {k: len(v) for k, v in hourly.items()}
