@@ -165,6 +165,7 @@ def ingested(spark: SparkSession, out_dir: str, table: str = "readings") -> Data
     """The rows of ``table`` ('readings' or 'rejects') from committed runs only."""
     committed = spark.read.parquet(f"{out_dir}/manifest").select("run").distinct()
     rows = spark.read.parquet(f"{out_dir}/{table}")
+    # One row per ingest run, a count that grows with runs, not with data.
     return rows.join(F.broadcast(committed), "run", "left_semi").drop("run")
 
 

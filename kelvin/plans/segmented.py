@@ -85,6 +85,7 @@ def exclusive_prefix_max(
     carry = per_bucket.select(
         BUCKET, *[F.max(f"{t}_b").over(earlier).alias(f"{t}_c") for t in tmp.values()]
     )
+    # One row per bucket; the bucket count is known here, so the broadcast is size-checked.
     if buckets.count <= MAX_BROADCAST_BUCKETS:
         carry = F.broadcast(carry)
     w = Window.partitionBy(BUCKET).orderBy(order_col)

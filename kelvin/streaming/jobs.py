@@ -228,6 +228,7 @@ def _exclusive_max_in_files(batch: DataFrame, value: str) -> DataFrame:
     file_order = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_file.select("file_name", F.max("_fmax").over(file_order).alias("_fcarry"))
     in_file = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file of the batch: bounded by maxFilesPerTrigger, so safe to broadcast.
     return (
         batch.join(F.broadcast(carried), "file_name", "left")
         .withColumn("_before", F.greatest(F.max(value).over(in_file), F.col("_fcarry")))

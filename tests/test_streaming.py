@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from kelvin import schemas
@@ -76,7 +77,8 @@ def test_window_min_stream_drops_late_lines(spark, tmp_path):
     assert got == [("a", 100000, 20.0), ("a", 130000, 5.0), ("b", 100000, 29.0), ("b", 200000, 1.0)]
 
 
-def test_late_audit_stream_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_file", [1, 9, 25])
+def test_late_audit_stream_equals_batch(spark, tmp_path, rows_per_file):
     rows = [(i * 2, "s" if i % 3 else "t", 1000 * (i % 7) + 10 * i, float(i)) for i in range(60)]
     rows.append(rows[10])  # a redelivered reading in a later step
     table = pa.Table.from_pylist(
@@ -84,7 +86,7 @@ def test_late_audit_stream_equals_batch(spark, tmp_path):
         schema=pa.schema([("seq", pa.int64()), ("sensor_id", pa.string()), ("ts_ms", pa.int64()),
                           ("temperature", pa.float64()), ("received_at", pa.timestamp("us", tz="UTC"))]),
     )
-    chunks = [table.slice(i, 9) for i in range(0, table.num_rows, 9)]
+    chunks = [table.slice(i, rows_per_file) for i in range(0, table.num_rows, rows_per_file)]
     out, _ = run_in_two_parts(spark, tmp_path, chunks, schemas.READINGS, J.late_audit_stream)
     got = sorted(tuple(r) for r in J.read_batches(spark, out, "audited").select(L.AUDIT_COLUMNS).collect())
     want = sorted(tuple(r) for r in L.lateness_bounded(
