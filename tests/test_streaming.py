@@ -118,3 +118,17 @@ def test_text_landing_keeps_lines_as_written(spark, tmp_path):
                  for r in spark.read.parquet(f"{out}/lines").collect())
     assert got == [("a.csv", 1, "s1, 1, 2.5\r"), ("a.csv", 2, "\r"), ("a.csv", 3, "s2, 2, 3.0\r"),
                    ("b.csv", 1, "﻿s3, 3, 1.0"), ("b.csv", 2, "s4,4,n/a")]
+
+
+def test_batch_carry_reads_the_latest_earlier_batch(spark, tmp_path):
+    from kelvin.streaming.carry import BatchCarry
+
+    carry = BatchCarry(spark, str(tmp_path / "carry"))
+    assert carry.before(0, "none") == "none"
+    carry.store(0, {"max": 5})
+    carry.store(0, {"max": 5})  # a retried batch stores the same value again
+    carry.store(3, {"max": 9})
+    assert carry.before(1) == {"max": 5}
+    assert carry.before(3) == {"max": 5}
+    assert carry.before(4) == {"max": 9}
+    assert carry.latest() == {"max": 9}
