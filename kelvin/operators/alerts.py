@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.operators.keyed import KEY, jump_alert, with_previous
+from kelvin.operators.keyed import KEY, jump_condition, with_previous
 from kelvin.operators.readings import freezing_message
 from kelvin.plans.segmented import (
     DEFAULT_ROWS_PER_BUCKET,
@@ -33,6 +33,7 @@ from kelvin.plans.segmented import (
 from kelvin.session import ship_package
 
 TIMER_MS = 1000
+JUMP_THRESHOLD = 10.0
 # The alert text of the sample job ("temperature keeps rising"), trailing space kept.
 RISING_SUFFIX = " 温度连续上升 "
 
@@ -141,32 +142,32 @@ ALERT_COLUMNS = ["alert_type", "sensor_id", "seq", "event_ms", "temperature", "m
 def alert_feed(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Freezing, jump and rising alerts over the readings (each seq once) in one table.
 
-    The seq buckets are planned once and shared by the jump and rising scans.
+    The seq buckets are planned once. Freezing and jump alerts come from one
+    segmented frame (already one row per seq), so the freezing side needs no
+    shuffle of its own.
     """
     buckets = plan_buckets(readings, "seq", rows_per_bucket)
+    steps = with_previous(
+        readings.where(F.col("temperature").isNotNull()).select("seq", "sensor_id", "ts_ms", "temperature"),
+        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
+    )
     t = F.col("temperature")
-    freezing = (
-        readings.where((t < F.lit(32.0)) & ~F.isnan(t))
-        .dropDuplicates(["seq"])
-        .select(
-            F.lit("freezing").alias("alert_type"),
-            "sensor_id",
-            "seq",
-            F.col("ts_ms").alias("event_ms"),
-            "temperature",
-            freezing_message(F.col("sensor_id")).alias("message"),
-        )
+    freezing = steps.where((t < F.lit(32.0)) & ~F.isnan(t)).select(
+        F.lit("freezing").alias("alert_type"),
+        "sensor_id",
+        "seq",
+        F.col("ts_ms").alias("event_ms"),
+        "temperature",
+        freezing_message(F.col("sensor_id")).alias("message"),
     )
-    jumps = (
-        jump_alert(readings, rows_per_bucket=rows_per_bucket, extra=("ts_ms",), buckets=buckets)
-        .select(
-            F.lit("jump").alias("alert_type"),
-            "sensor_id",
-            "seq",
-            F.col("ts_ms").alias("event_ms"),
-            "temperature",
-            F.lit(None).cast("string").alias("message"),
-        )
+    jumps = steps.where(jump_condition(F.col("previous"), t, JUMP_THRESHOLD)).select(
+        F.lit("jump").alias("alert_type"),
+        "sensor_id",
+        "seq",
+        F.col("ts_ms").alias("event_ms"),
+        "temperature",
+        F.lit(None).cast("string").alias("message"),
     )
     rising = rising_alert(readings, rows_per_bucket=rows_per_bucket, buckets=buckets).select(
         F.lit("rising").alias("alert_type"),
