@@ -89,3 +89,14 @@ def test_upsert_laws(spark, small_dir):
 def test_bulk_body_format():
     body = Wr.bulk_body([{"index": "i", "doc_id": "7", "senor_id": "s", "temperature": "1.0", "timestamp": "5"}])
     assert body == '{"index": {"_index": "i", "_id": "7"}}\n{"senor_id": "s", "temperature": "1.0", "timestamp": "5"}\n'
+
+
+def test_jdbc_statements_and_bus_payload(spark):
+    merge = Wr.MERGE_SQL.format(table="temperature", staging="temperature_staging")
+    assert merge.startswith("MERGE INTO temperature t USING temperature_staging s ON t.seneot = s.seneot")
+    assert "WHEN NOT MATCHED THEN INSERT (seneot, temp) VALUES (s.seneot, s.temp)" in merge
+    mysql = Wr.MYSQL_UPSERT_SQL.format(table="temperature", staging="st")
+    assert mysql.endswith("ON DUPLICATE KEY UPDATE temp = VALUES(temp)")
+    readings = spark.createDataFrame([(1, "a", 5, 30.0), (1, "a", 5, 30.0)], "seq long, sensor_id string, ts_ms long, temperature double")
+    msgs = S.topic_messages(readings).collect()
+    assert [(m["seq"], m["topic"], m["value"]) for m in msgs] == [(1, "sink-test", "SensorReading(a,5,30.0)")] * 2
