@@ -49,3 +49,12 @@ def test_expression_operators_run_no_python(spark, small_dir, job):
 def test_latest_value_aggregate_is_hashed(spark, small_dir):
     plan = plan_text(rj.latest_reading_per_sensor_job(spark, small_dir))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_line_parse_runs_once_after_the_spread(spark, small_dir):
+    from kelvin.jobs import ingest_jobs as ing
+
+    plan = plan_text(ing.parse_readings_job(spark, small_dir))
+    # Filters on the parse sit above the generator, which sits above the spreading exchange.
+    assert plan.index("Filter") < plan.index("Generate") < plan.index("Exchange")
+    assert plan.count("RLIKE") <= 2
