@@ -58,3 +58,10 @@ def test_line_parse_runs_once_after_the_spread(spark, small_dir):
     # Filters on the parse sit above the generator, which sits above the spreading exchange.
     assert plan.index("Filter") < plan.index("Generate") < plan.index("Exchange")
     assert plan.count("RLIKE") <= 2
+
+
+def test_json_parse_runs_once_after_the_spread(spark, small_dir):
+    from kelvin.jobs import ingest_jobs as ing
+
+    plan = plan_text(ing.json_ingest_job(spark, small_dir))
+    assert plan.index("Filter") < plan.index("Generate") < plan.index("Exchange")
