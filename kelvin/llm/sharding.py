@@ -53,10 +53,16 @@ aggregate(sizes, named_struct('atom', 0, 'fill', 0L, 'before', 0L, 'cuts', cast(
           a -> a.cuts)"""
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once, however often ``body`` reads it; a column would be copied into each lambda."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def shard_cuts(atom_sizes: DataFrame, shards: int) -> list[int]:
     """The atom numbers at which a new shard begins, from a table of (atom, bytes)."""
     if not shards > 0:
         raise ValueError("shards must be positive")
+    cuts = _let("capacity", SMALLEST_CAPACITY, _let("leftmost", LEFTMOST_CUTS, CUTS))
     row = (
         atom_sizes.agg(
             F.sort_array(F.collect_list(F.struct("atom", "bytes"))).alias("atoms"),
@@ -65,9 +71,7 @@ def shard_cuts(atom_sizes: DataFrame, shards: int) -> list[int]:
         )
         .withColumn("even", F.ceil(F.col("total") / shards))
         .withColumn("sizes", F.col("atoms.bytes"))
-        .withColumn("capacity", F.expr(SMALLEST_CAPACITY.format(shards=shards)))
-        .withColumn("leftmost", F.expr(LEFTMOST_CUTS))
-        .withColumn("cuts", F.expr(CUTS.format(shards=shards)))
+        .withColumn("cuts", F.expr(cuts.format(shards=shards)))
         .select(F.transform("cuts", lambda c: F.get("atoms.atom", c)).alias("cuts"))
         .first()
     )
