@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import sharding, topk
+from kelvin.llm import sharding, spans, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return topk.exact_top_k(vectors, is_query=F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with passages that an earlier place already holds removed from their texts."""
+    return spans.remove_repeats(_table(spark, tables_dir, "documents"))
