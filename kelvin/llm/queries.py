@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import sharding, spans, topk
+from kelvin.llm import pieces, quality, sharding, spans, tiling, topk
+
+
+#: Texts on which the rebuilt tokenizer must agree with the SentencePiece library before it runs.
+PARITY_TEXTS = 200
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +36,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with passages that an earlier place already holds removed from their texts."""
     return spans.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds an item of the benchmark, with the item and how much of it is there."""
+    return tiling.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document; a fifth of them, by id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    model = quality.train_quality(docs.where(~held_out).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document under a SentencePiece model, by default the one in TOKENIZER_DIR."""
+    codec = pieces.PieceCodec(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, tables_dir, "documents")
+    codec.verify([r["text"] or "" for r in docs.select("text").limit(PARITY_TEXTS).collect()])
+    return pieces.encode_documents(docs, codec)
