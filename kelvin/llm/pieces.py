@@ -11,17 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as spm
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARK = "▁"
-#: Words whose pieces a worker remembers.
-REMEMBERED_WORDS = 300_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -67,7 +66,7 @@ def build_tokenizer(proto: spm.ModelProto) -> Tokenizer:
     elif trainer.model_type == spm.TrainerSpec.BPE:
         model = models.BPE(
             {p.piece: i for i, p in enumerate(pieces)}, implied_merges(usable), unk_token=pieces[unknown].piece,
-            fuse_unk=True, byte_fallback=trainer.byte_fallback, cache_capacity=REMEMBERED_WORDS,
+            fuse_unk=True, byte_fallback=trainer.byte_fallback,
         )
     else:
         raise ValueError("only unigram and BPE models are supported")
@@ -76,13 +75,18 @@ def build_tokenizer(proto: spm.ModelProto) -> Tokenizer:
     if all(MARK not in p.lstrip(MARK) for p in usable):
         # No piece reaches from one word into the next, so words can be encoded (and remembered) apart.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
-    steps = [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
-    if proto.normalizer_spec.add_dummy_prefix:
-        steps.append(decoders.Strip(" ", 1, 0))
-    tokenizer.decoder = decoders.Sequence(steps)
     return tokenizer
 
 
+def piece_bytes(proto: spm.ModelProto) -> list[bytes]:
+    """What each id stands for in a text."""
+    special = {CONTROL: b"", UNKNOWN: proto.trainer_spec.unk_surface.encode()}
+    return [
+        bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE else special.get(p.type, p.piece.replace(MARK, " ").encode())
+        for p in proto.pieces
+    ]
+
+
 class PieceCodec:
     """A SentencePiece model as bytes; each Python worker builds its own tokenizer from them."""
 
@@ -102,8 +106,16 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @cached_property
+    def _pieces(self) -> tuple[list[bytes], int]:
+        proto = spm.ModelProto.FromString(self.proto)
+        return piece_bytes(proto), int(proto.normalizer_spec.add_dummy_prefix)
+
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        """Join the pieces' bytes and drop the space that encoding put in front; broken UTF-8 becomes U+FFFD."""
+        table, prefix = self._pieces
+        texts = (b"".join(map(table.__getitem__, i)) for i in ids)
+        return [(t[prefix:] if t[:1] == b" " else t).decode("utf-8", "replace") for t in texts]
 
     def verify(self, texts: list[str]) -> None:
         """Raise unless the SentencePiece library gives the same ids for ``texts``."""
@@ -128,7 +140,7 @@ def _batches_of(texts: list[str], chars: int) -> Iterator[slice]:
 
 
 def encode_documents(
-    docs: DataFrame, codec: PieceCodec, doc_id: str = "doc_id", text: str = "text", batch_chars: int = 1_000_000
+    docs: DataFrame, codec: PieceCodec, doc_id: str = "doc_id", text: str = "text", batch_chars: int = 200_000
 ) -> DataFrame:
     """Token ids of every whole text: doc_id, ids, n_tokens and round_trip.
 
@@ -147,7 +159,7 @@ def encode_documents(
                 same = [a == b for a, b in zip(codec.decode(ids), texts[part], strict=True)]
                 counts = np.array([len(i) for i in ids], np.int32)
                 offsets = np.concatenate([np.zeros(1, np.int32), np.cumsum(counts, dtype=np.int32)])
-                flat = np.fromiter((x for i in ids for x in i), np.int32, int(offsets[-1]))
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[part], pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                      pa.array(counts), pa.array(same, pa.bool_())],

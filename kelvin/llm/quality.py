@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from kelvin.llm.scratch import written
+
 #: Pieces are compressed apart, so that a long text can't become its own dictionary.
 PIECE_CHARS = 2048
-#: At most so many pieces of each label train a dictionary, and so many texts the curve.
-MAX_PIECES, MAX_CURVE_TEXTS = 4000, 20000
+#: Texts of each label that the model is fitted on, and pieces of them in a dictionary, at most.
+MAX_TEXTS, MAX_PIECES = 8000, 4000
 DICTIONARY_BYTES, LEVEL = 112 * 1024, 3
-CURVE_TASKS = 16
+FITTING_TASKS = 16
 
 
 @dataclass
@@ -75,32 +77,45 @@ def _dictionary(pieces: list[str]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:] or b"-" * 8
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights by Newton's method, held slightly towards zero so that clean splits stay finite."""
+def _logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights by Newton's method, held slightly towards zero so that clean splits stay finite.
+
+    Each row counts ``counts`` times.
+    """
     weights, hold = np.zeros(features.shape[1]), 1e-3
     for _ in range(100):
         p = _curve(features @ weights)
-        hessian = (features * (p * (1 - p))[:, None]).T @ features + hold * np.eye(len(weights))
-        step = np.linalg.solve(hessian, features.T @ (labels - p) - hold * weights)
+        hessian = (features * (counts * p * (1 - p))[:, None]).T @ features + hold * np.eye(len(weights))
+        step = np.linalg.solve(hessian, features.T @ (counts * (labels - p)) - hold * weights)
         weights = weights + np.clip(step, -20, 20)
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit the classifier on rows whose label is 1 (good) or 0 (bad); others are ignored.
+def train_quality(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality"
+) -> QualityModel:
+    """Fit the classifier on the texts that ``labels`` calls good (1) or bad (0); other labels are ignored.
 
-    Half of the texts, chosen by a hash, supply the dictionaries, at most
-    MAX_PIECES pieces of PIECE_CHARS characters for each label; of the other half
-    at most MAX_CURVE_TEXTS fit the curve. With one label only, every text gets
-    about that label's share; without labels, 0.5.
+    Of each label at most MAX_TEXTS documents, chosen by a hash of their id, take
+    part. Half of them supply the dictionaries, the other half fits the curve,
+    weighted back to the labels' true shares. With one label only, every text gets
+    a score near it; without labels, 0.5.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(text).alias("order")
+    usable = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("labelled"), F.col(label).cast("int").alias("label"))
+    of_label = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    good, bad = (usable.where(F.col("label") == v).orderBy(F.xxhash64("labelled"), "labelled").limit(MAX_TEXTS) for v in (1, 0))
+    # At most 2 * MAX_TEXTS rows of an id and a label, so every task can hold them.
+    chosen = written(
+        docs.join(F.broadcast(good.union(bad)), F.col(doc_id) == F.col("labelled"))
+        .where(F.length(text) > 0)
+        .select(F.col(text).alias("text"), "label", (F.xxhash64(text) % 2 == 0).alias("for_dictionary"))
+        .repartition(FITTING_TASKS),
+        "labelled-texts",
     )
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PIECE_CHARS))
-    pieces = rows.where("order % 2 = 0").select(
+    pieces = chosen.where("for_dictionary").select(
         "label", F.explode(F.transform(starts, lambda s: F.substring("text", s, F.lit(PIECE_CHARS)))).alias("piece")
     )
     sample = {
@@ -108,7 +123,6 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
         for value in (0, 1)
     }
     model = QualityModel(_dictionary(sample[1]), _dictionary(sample[0]))
-    unseen = rows.where("order % 2 != 0").orderBy("order").limit(MAX_CURVE_TEXTS).select("text", "label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +131,12 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
                 [pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column("label")], names=["difference", "density", "label"]
             )
 
-    found = unseen.repartition(CURVE_TASKS).mapInArrow(measure, "difference double, density double, label int").toPandas()
+    unseen = chosen.where("NOT for_dictionary").select("text", "label")
+    found = unseen.mapInArrow(measure, "difference double, density double, label int").toPandas()
     if len(found):
         features = np.column_stack([found["difference"], found["density"], np.ones(len(found))])
-        model.weights = _logistic(features, found["label"].to_numpy(float))
+        shares = found["label"].map(of_label) / found.groupby("label")["label"].transform("size")
+        model.weights = _logistic(features, found["label"].to_numpy(float), (shares / shares.mean()).to_numpy(float))
     return model
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import pieces, quality, sharding, spans, tiling, topk
+from kelvin.llm import language, near, pieces, quality, sharding, spans, tiling, topk
 
 
 #: Texts on which the rebuilt tokenizer must agree with the SentencePiece library before it runs.
@@ -47,8 +47,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a fifth of them, by id, is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = quality.train_quality(docs.where(~held_out).join(labels, "doc_id"))
+    model = quality.train_quality(docs, _table(spark, tables_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
@@ -60,3 +59,17 @@ def piece_ids(spark: SparkSession, tables_dir: str, model_path: str | None = Non
     docs = _table(spark, tables_dir, "documents")
     codec.verify([r["text"] or "" for r in docs.select("text").limit(PARITY_TEXTS).collect()])
     return pieces.encode_documents(docs, codec)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more on word trigrams."""
+    return near.near_duplicates(_table(spark, tables_dir, "documents"), words_per_ngram=3, percent=90)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model probability of every document; a tenth of them, by id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = language.text_probabilities(_table(spark, tables_dir, "documents"), training=~held_out)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
