@@ -78,8 +78,8 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     words = seeds.groupBy(F.expr(f"pmod(seed, {FILTER_BITS}) div 32").cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(pmod(seed, 32)))")).alias("bits")
     )
-    table, rows = np.zeros(FILTER_BITS // 32, np.uint32), words.toPandas()
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
+    table, rows = np.zeros(FILTER_BITS // 32, np.uint32), words.toArrow()
+    table[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
     return table
 
 
