@@ -30,7 +30,7 @@ from kelvin.llm.words import WordHashes
 ENDINGS, OWN_CLASSES = 32, 96
 CLASSES = ENDINGS + OWN_CLASSES
 #: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT_WORDS = 262_144
+FREQUENT_WORDS = 131_072
 SMOOTHING = 0.1
 
 
@@ -57,10 +57,10 @@ class FrequentWords:
 
     @classmethod
     def of(cls, counts: DataFrame) -> FrequentWords:
-        top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
-        own = np.where(np.arange(len(top)) < OWN_CLASSES, ENDINGS + np.arange(len(top)), -1)
-        order = np.argsort(top["word"].to_numpy(np.int64))
-        return cls(top["word"].to_numpy(np.int64)[order], top["count"].to_numpy(np.int64)[order], own[order])
+        top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
+        words, times = (top.column(c).to_numpy() for c in ("word", "count"))
+        own, order = np.where(np.arange(len(words)) < OWN_CLASSES, ENDINGS + np.arange(len(words)), -1), np.argsort(words)
+        return cls(words[order], times[order], own[order])
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts (0 where the word is not among these) and classes of tokens."""
@@ -212,8 +212,9 @@ def text_probabilities(docs: DataFrame, training: Column, doc_id: str = "doc_id"
     words = FrequentWords.of(counts)
     frequent = spark.sparkContext.broadcast((words.words, words.counts, words.own_class))
     cells = learnt.mapInArrow(_count_cells(frequent), "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    found = cells.toPandas()
-    scores = train_log_bilinear(found["cell"].to_numpy(np.int64), found["count"].to_numpy(np.int64))
+    # At most (CLASSES + 1)^2 * CLASSES rows, however large the corpus.
+    found = cells.toArrow()
+    scores = train_log_bilinear(found.column("cell").to_numpy(), found.column("count").to_numpy())
 
     # Totals of the shared classes, without the words that have a class of their own.
     own = words.words[words.own_class >= 0].tolist()
