@@ -6,6 +6,8 @@ threshold. No pair of documents is ever compared outside a small group:
 1. **Group.** Similar sets differ in few n-grams only. Each set is cut into more parts,
    by n-gram hash, than two similar sets can differ in, so they have a part in common.
    Documents that share a part fall into one group; nothing similar is ever parted.
+   Parts leave out n-grams that many documents have, such as those of boilerplate,
+   so that these don't draw dissimilar documents together.
 2. **Join.** Within a group the sets, in one global order, are stored in a prefix tree.
    A set walks down the tree once for all sets that begin alike, carrying the overlap
    so far, and leaves a subtree as soon as the remaining lengths can't make up for
@@ -34,6 +36,10 @@ from kelvin.llm.words import WordHashes, mix, shingles
 #: Sets in one block of a large group; a task holds two blocks.
 BLOCK_SETS = 4000
 LARGEST_SET = 2**31 - 1
+#: An n-gram is common from so many documents on; tasks hold the most common ones, so their number is bounded.
+COMMON_DOCS, MAX_COMMON = 8, 1 << 20
+#: Bands of set sizes span the threshold's inverse to this power; below 1, similar sets could lie further apart.
+BAND_WIDTH = 1.75
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class Similarity:
         """The smallest size of each band; similar sets lie in the same band or in neighbouring ones."""
         edges = [1]
         while edges[-1] <= LARGEST_SET:
-            edges.append(max(edges[-1] + 1, self.largest_partner(self.largest_partner(edges[-1] - 1)) + 1))
+            # Wider bands mean fewer sets that must also show themselves in the next one, but more parts for small sets.
+            edges.append(max(edges[-1] + 1, math.floor((edges[-1] - 1) * (100 / self.percent) ** BAND_WIDTH) + 1))
         return np.array(edges)
 
     @cached_property
@@ -67,33 +74,42 @@ class Similarity:
         counts = []
         for band in range(len(self.bands) - 1):
             most = self.most_differences(2 * (int(self.bands[band + 1]) - 1))
-            smallest, empty = int(self.bands[max(0, band - 1)]), 0
+            smallest, empty = max(1, int(self.bands[band]) * self.percent // 100), 0
             for _ in range(8 if most else 0):
                 mean = (most + 1 + empty) * math.exp(-smallest / (most + 1 + empty))
-                empty = math.ceil(mean + 4 * math.sqrt(mean))
+                empty = math.ceil(mean + 3 * math.sqrt(mean))
             counts.append((most + 1 + empty, empty))
         return counts
 
-    def part_keys(self, ngrams: np.ndarray) -> np.ndarray:
+    def part_keys(self, ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Hashes of the parts of a sorted set, for its band and the next if a partner can lie there.
 
-        Similar sets have more parts in common than ``empty``, so one of these holds
-        n-grams unless a set has more empty parts than that; then it shows them too.
+        ``common`` n-grams, which also dissimilar documents have, are left out at
+        first. Similar sets agree in more parts than ``empty`` of their band, so
+        one that both have n-grams in is among them, unless both have more empty
+        parts than that; such sets show the parts of all their n-grams too.
         """
-        size, sums = len(ngrams), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ngrams), dtype=np.uint64)])
+        size = len(ngrams)
         own = int(np.searchsorted(self.bands, size, side="right")) - 1
+        rare = ngrams[common[np.minimum(np.searchsorted(common, ngrams), len(common) - 1)] != ngrams] if len(common) else ngrams
         keys = []
         for band in (own, own + 1) if self.largest_partner(size) >= self.bands[own + 1] else (own,):
-            count, may_be_empty = self.parts[band]
-            limits = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(ngrams, limits), [size]])
-            held = np.diff(cuts) > 0
-            if (~held).sum() > may_be_empty:
-                held[:] = True
-            part = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
-            keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(part))[held])
+            parts, held = self._parts(rare, band, 0)
+            keys.append(parts[held])
+            if (~held).sum() > self.parts[band][1]:
+                parts, held = self._parts(ngrams, band, 1)
+                keys.append(parts if (~held).sum() > self.parts[band][1] else parts[held])
         return np.concatenate(keys)
 
+    def _parts(self, ngrams: np.ndarray, band: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each part's n-grams, and which parts have any."""
+        count = self.parts[band][0]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ngrams), dtype=np.uint64)])
+        limits = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
+        cuts = np.concatenate([[0], np.searchsorted(ngrams, limits), [len(ngrams)]])
+        part = np.arange(count, dtype=np.uint64) + np.uint64((2 * band + kind) << 32)
+        return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(part)), np.diff(cuts) > 0
+
 
 @dataclass(slots=True)
 class _Node:
@@ -204,7 +220,34 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return [(i, tree.find(i)) for i in range(len(sets)) if tree.find(i) != i]
 
 
-def _signatures(words_per_ngram: int, percent: int):
+def _repeated_ngrams(words_per_ngram: int):
+    """N-grams that a batch of documents holds in more than one of them, with how many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text")]
+            ngrams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            more = counts > 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ngrams[more].view(np.int64)), pa.array(counts[more].astype(np.int64))], names=["ngram", "docs"]
+            )
+
+    return run
+
+
+def common_ngrams(rows: DataFrame, words_per_ngram: int) -> np.ndarray:
+    """Sorted hashes of n-grams found in many documents, at most MAX_COMMON of them.
+
+    They only decide how documents are grouped. One more or less changes the
+    size of groups, never a link.
+    """
+    counted = rows.select("text").mapInArrow(_repeated_ngrams(words_per_ngram), "ngram long, docs long").groupBy("ngram")
+    found = counted.agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON_DOCS).orderBy(F.desc("docs"), "ngram").limit(MAX_COMMON)
+    return np.sort(found.select("ngram").toArrow().column("ngram").to_numpy().view(np.uint64))
+
+
+def _signatures(words_per_ngram: int, percent: int, common_table):
     """Per document: size and hashes of its set, the parts it brings to the groups, and known group members.
 
     Where documents of a batch share a part, only the one with the smallest id
@@ -212,11 +255,11 @@ def _signatures(words_per_ngram: int, percent: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, similarity = WordHashes(), Similarity(percent)
+        hashes, similarity, common = WordHashes(), Similarity(percent), common_table.value
         for batch in batches:
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
             sets = [np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text")]
-            keys = [similarity.part_keys(s) if len(s) else s for s in sets]
+            keys = [similarity.part_keys(s, common) if len(s) else s for s in sets]
             owner = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
             flat = np.concatenate([np.empty(0, np.uint64), *keys])
             order = np.lexsort((docs[owner], flat))
@@ -281,9 +324,10 @@ def near_duplicates(
     empty one; other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
+    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(rows, words_per_ngram))
     signed = written(
         rows.mapInArrow(
-            _signatures(words_per_ngram, percent),
+            _signatures(words_per_ngram, percent, common),
             "doc_id long, n_shingles long, set_sum long, set_xor long, parts array<long>, known array<long>",
         ),
         "ngram-parts",
