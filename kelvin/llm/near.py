@@ -34,7 +34,7 @@ from kelvin.llm.scratch import written
 from kelvin.llm.words import WordHashes, mix, shingles
 
 #: Sets in one block of a large group; a task holds two blocks.
-BLOCK_SETS = 4000
+BLOCK_SETS = 2000
 LARGEST_SET = 2**31 - 1
 #: An n-gram is common from so many documents on; tasks hold the most common ones, so their number is bounded.
 COMMON_DOCS, MAX_COMMON = 8, 1 << 20

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 400_000
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
