@@ -57,9 +57,19 @@ def text_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEXT_SCAN_SQL = "SELECT file_name, line_no, line AS value FROM reading_lines"
 
 
-def parse_readings_job(spark: SparkSession, tables_dir: str, on_error: str = P.QUARANTINE) -> DataFrame:
-    """The typed readings; these tables hold invalid lines, so they are quarantined here."""
-    return P.parse_readings(_lines(spark, tables_dir), on_error=on_error)
+def write_rejects(lines: DataFrame, out: str, keep: tuple[str, ...] = ("file_name", "line_no"), line_col: str = "line") -> None:
+    """The quarantine of a job: invalid lines with their position and reason, in ``out``/rejects."""
+    P.rejected_lines(lines, keep=keep, line_col=line_col).write.mode("overwrite").parquet(f"{out}/rejects")
+
+
+def parse_readings_job(
+    spark: SparkSession, tables_dir: str, on_error: str = P.QUARANTINE, out_dir: str | None = None
+) -> DataFrame:
+    """The typed readings; with ``on_error='quarantine'`` invalid lines are written below ``out_dir``."""
+    lines = _lines(spark, tables_dir)
+    if on_error == P.QUARANTINE:
+        write_rejects(lines, out_dir or scratch_path(spark, "parse_readings"))
+    return P.parse_readings(lines, on_error=on_error)
 
 
 PARSE_READINGS_SQL = f"""
@@ -165,8 +175,7 @@ def ingested(spark: SparkSession, out_dir: str, table: str = "readings") -> Data
     """The rows of ``table`` ('readings' or 'rejects') from committed runs only."""
     committed = spark.read.parquet(f"{out_dir}/manifest").select("run").distinct()
     rows = spark.read.parquet(f"{out_dir}/{table}")
-    # One row per ingest run, a count that grows with runs, not with data.
-    return rows.join(F.broadcast(committed), "run", "left_semi").drop("run")
+    return rows.join(committed, "run", "left_semi").drop("run")
 
 
 def readings_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,15 +195,17 @@ QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1
 """
 
 
-def kafka_readings_parse_job(spark: SparkSession, tables_dir: str, topic: str = "sensor-raw") -> DataFrame:
-    return kafka_readings_parse(_records(spark, tables_dir, topic))
+def kafka_readings_parse_job(
+    spark: SparkSession, tables_dir: str, topic: str = "sensor-raw", out_dir: str | None = None
+) -> DataFrame:
+    """Typed readings from the bus; bad records are written, with partition and offset, below ``out_dir``."""
+    records = _records(spark, tables_dir, topic)
+    write_rejects(records, out_dir or scratch_path(spark, "kafka_readings_parse"), ("kafka_partition", "kafka_offset"), "value")
+    return kafka_readings_parse(records)
 
 
 def kafka_readings_parse(records: DataFrame) -> DataFrame:
-    """Typed readings from bus records, with partition, offset and broker time; bad values dropped.
-
-    ``kafka_reading_rejects`` gives the quarantined records.
-    """
+    """Typed readings from bus records, with partition, offset and broker time; bad values are left out."""
     return P.valid_readings(
         records,
         keep=("kafka_partition", "kafka_offset", "kafka_ts"),
@@ -203,11 +214,6 @@ def kafka_readings_parse(records: DataFrame) -> DataFrame:
     ).select("kafka_partition", "kafka_offset", "sensor_id", "ts", "temperature", "kafka_ts")
 
 
-def kafka_reading_rejects(records: DataFrame) -> DataFrame:
-    """Bus records whose value is null or not a valid reading line, with the reason."""
-    return P.rejected_lines(records, keep=("kafka_partition", "kafka_offset"), line_col="value")
-
-
 KAFKA_READINGS_PARSE_SQL = f"""
 SELECT kafka_partition, kafka_offset, sensor_id, ts, temperature, kafka_ts
 FROM ({parsed_lines_sql("(SELECT * FROM topic_records WHERE topic = 'sensor-raw')", "value",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators import readings as R
-from kelvin.session import ship_package
+from kelvin.session import scratch_path
 from kelvin.sources.tables import read_table
 
 
@@ -122,10 +122,13 @@ FROM readings
 """
 
 
-def freezing_side_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The side output (alerts); the main output is every reading, unchanged."""
-    _main, side = R.freezing_side_output(_readings(spark, tables_dir))
-    return side
+def freezing_side_output_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every reading to ``main`` and the alerts to ``side`` below ``out_dir``; return the alerts."""
+    out = out_dir or scratch_path(spark, "freezing_side_output")
+    main, side = R.freezing_side_output(_readings(spark, tables_dir))
+    main.write.mode("overwrite").parquet(f"{out}/main")
+    side.write.mode("overwrite").parquet(f"{out}/side")
+    return spark.read.parquet(f"{out}/side")
 
 
 FREEZING_SIDE_OUTPUT_SQL = """
@@ -212,8 +215,6 @@ def partition_map(readings: DataFrame) -> DataFrame:
     travels with each value.
     """
 
-    ship_package(readings.sparkSession)
-
     def mapper(batches):
         ctx = TaskContext.get()
         task = np.int32(ctx.partitionId() if ctx is not None else 0)

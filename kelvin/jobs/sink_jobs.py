@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.jobs.ingest_jobs import parsed_lines_sql, write_rejects
 from kelvin.operators import parse as P
 from kelvin.operators.readings import render_readings
 from kelvin.session import scratch_path
@@ -27,8 +28,10 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "readings")
 
 
-def _parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed_lines(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Valid readings of the landed lines; the others are written to the job's quarantine."""
     lines = read_table(spark, tables_dir, "reading_lines")
+    write_rejects(lines, scratch_path(spark, job))
     return P.valid_readings(lines, keep=("file_name", "line_no", "landed_at"), on_error=P.QUARANTINE)
 
 
@@ -147,15 +150,13 @@ def readings_to_jdbc_job(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Parse landed files, then upsert each sensor's last-arriving finite temperature."""
-    upserts = S.table_upserts(_parsed_lines(spark, tables_dir), LINE_ORDER)
+    upserts = S.table_upserts(_parsed_lines(spark, tables_dir, "readings_to_jdbc"), LINE_ORDER)
     if url:
         writers.jdbc_upsert(upserts, url, properties=properties)
     return S.upserted_table(read_table(spark, tables_dir, "temperature"), upserts)
 
 
 def _parsed_sql() -> str:
-    from kelvin.jobs.ingest_jobs import parsed_lines_sql
-
     return f"SELECT * FROM ({parsed_lines_sql(keep='file_name, line_no, landed_at')}) WHERE reason IS NULL"
 
 
@@ -169,7 +170,7 @@ def readings_to_redis_job(
     spark: SparkSession, tables_dir: str, client_factory: Callable[[], writers.HashClient] | None = None
 ) -> DataFrame:
     """Parse landed files, then set each sensor's last-arriving temperature as text."""
-    fields = S.hash_fields(_parsed_lines(spark, tables_dir), LINE_ORDER)
+    fields = S.hash_fields(_parsed_lines(spark, tables_dir, "readings_to_redis"), LINE_ORDER)
     if client_factory is not None:
         writers.write_hash_fields(fields, client_factory)
     return S.hash_store_after(read_table(spark, tables_dir, "sensor_hash"), fields)
@@ -186,7 +187,7 @@ def readings_to_search_index_job(
     spark: SparkSession, tables_dir: str, client_factory: Callable[[], writers.BulkClient] | None = None
 ) -> DataFrame:
     """Parse landed files; one document per (file_name, line_no), id ``file:line``."""
-    once = _parsed_lines(spark, tables_dir).dropDuplicates(["file_name", "line_no"])
+    once = _parsed_lines(spark, tables_dir, "readings_to_search_index").dropDuplicates(["file_name", "line_no"])
     doc_id = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
     docs = S.search_documents(once, doc_id, F.col("ts"))
     if client_factory is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kelvin.operators import words as Wd
+from kelvin.session import scratch_path
 from kelvin.sources.tables import read_table
 
 
@@ -47,8 +48,11 @@ def tokenize_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOKENIZE_WHITESPACE_SQL = f"SELECT line_id, pos::INTEGER AS pos, token FROM ({_WS_TOKENS})"
 
 
-def file_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Wd.file_word_count(_lines(spark, tables_dir))
+def file_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each word's count below ``out_dir`` (default: a fresh scratch folder) and return them."""
+    out = out_dir or scratch_path(spark, "file_word_count")
+    Wd.file_word_count(_lines(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
 
 
 FILE_WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS count FROM ({_SPACE_TOKENS}) GROUP BY 1"

@@ -30,7 +30,6 @@ from kelvin.plans.segmented import (
     plan_buckets,
     running_in_bucket,
 )
-from kelvin.session import ship_package
 
 TIMER_MS = 1000
 JUMP_THRESHOLD = 10.0
@@ -123,7 +122,6 @@ def rising_alert(
     arms one unless armed, a fall cancels. A sensor's first reading only sets
     the previous value, unless ``initial`` gives it one to compare with.
     """
-    ship_package(readings.sparkSession)
     buckets = buckets or plan_buckets(readings, "seq", rows_per_bucket)
     segs = _segments(_steps(readings, initial, rows_per_bucket, buckets), rows_per_bucket, buckets)
     keys = ["sensor_id", "segment"]

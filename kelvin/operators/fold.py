@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from kelvin.session import ship_package
 
 Step = Callable[[dict[str, Any], Any], tuple[list[dict[str, Any]], Any]]
 
@@ -56,7 +55,6 @@ def keyed_fold(
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    ship_package(df.sparkSession)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
     return ordered.mapInPandas(run, schema=struct)
 

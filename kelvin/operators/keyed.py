@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelvin.functions.numeric import combine_sum, sum_parts
 from kelvin.plans.segmented import (
     BUCKET,
     Buckets,
@@ -35,29 +34,25 @@ def _readings_with_temperature(readings: DataFrame) -> DataFrame:
 def rolling_sum(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """seq, sensor_id, the sensor's first ts_ms, and the running temperature total.
 
-    The total is exact (see ``kelvin.functions.numeric``): NaN, or both
-    infinities, make it NaN from there on.
+    Doubles are added as they are: NaN, or both infinities, make the total NaN
+    from there on.
     """
     seg = keyed_segments(
         _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature"),
         KEY, "seq", rows_per_bucket,
     )
-    parts = sum_parts(F.col("temperature"))
-    summaries = {n: c for n, c in parts.items()}
-    summaries["_first_ts"] = F.min_by("ts_ms", "seq")
-    earlier = earlier_buckets(KEY)
-    carries = {f"_c{n}": F.sum(n).over(earlier) for n in parts}
-    carries["_c_first_ts"] = F.first("_first_ts").over(first_bucket(KEY))
+    summaries = {"_sum": F.sum("temperature"), "_first_ts": F.min_by("ts_ms", "seq")}
+    carries = {
+        "_c_sum": F.sum("_sum").over(earlier_buckets(KEY)),
+        "_c_first_ts": F.first("_first_ts").over(first_bucket(KEY)),
+    }
     joined = carry_from_earlier_buckets(seg, KEY, summaries, carries)
-    run = running_in_bucket(KEY, "seq")
-    total = {n: F.coalesce(F.col(f"_c{n}"), F.lit(0)) + c.over(run) for n, c in parts.items()}
+    total = F.coalesce("_c_sum", F.lit(0.0)) + F.sum("temperature").over(running_in_bucket(KEY, "seq"))
     return joined.select(
         "seq",
         "sensor_id",
         F.col("_c_first_ts").alias("ts_ms"),
-        combine_sum(
-            total["_sum_dec"], total["_n_nan"], total["_n_pinf"], total["_n_ninf"]
-        ).alias("running_temperature"),
+        total.alias("running_temperature"),
     )
 
 

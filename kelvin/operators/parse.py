@@ -12,7 +12,6 @@ from kelvin.functions.parsing import (
     valid_temperature,
     valid_timestamp,
 )
-from kelvin.plans.partitioning import spread
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -30,11 +29,11 @@ def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trim, typed fields, reason), and its result leaves through a one-row
     generator. The optimizer moves no filter on generated columns below a
     generator, so filters on the parse stay after it: each step is evaluated
-    once per line, after any spreading exchange.
+    once per line. A small input in one file can be repartitioned by the caller.
     """
     line = F.col(line_col)
     staged = (
-        spread(lines)
+        lines
         .withColumn("_fields", split_fields(line))
         .withColumn("_n", F.when(line.isNotNull(), F.size("_fields")))
         .withColumn("_sid", control_trim(F.get("_fields", 0)))
@@ -63,13 +62,13 @@ def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _fail_on_invalid(parsed: DataFrame, where: str) -> DataFrame:
+def _fail_on_invalid(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     # A filter, unlike a projected column, can't be pruned away by the optimizer,
     # so every row is checked whatever the caller selects afterwards.
     check = F.when(
         F.col("_p.reason").isNull(), F.lit(True)
     ).otherwise(
-        F.raise_error(F.concat(F.lit(f"invalid reading line at {where}: "), F.col("_p.reason")))
+        F.raise_error(F.concat(F.lit("invalid reading line at "), F.concat_ws(":", *keep), F.lit(": "), F.col("_p.reason")))
     )
     return parsed.where(check)
 
@@ -79,7 +78,6 @@ def valid_readings(
     keep: tuple[str, ...] = ("file_name", "line_no"),
     on_error: str = FAIL,
     line_col: str = "line",
-    where: str = "file_name, line_no",
 ) -> DataFrame:
     """Typed readings (``keep`` columns, sensor_id, ts, temperature) from reading lines.
 
@@ -88,7 +86,7 @@ def valid_readings(
     """
     parsed = with_parsed(lines, line_col)
     if on_error == FAIL:
-        parsed = _fail_on_invalid(parsed, where)
+        parsed = _fail_on_invalid(parsed, keep)
     elif on_error == QUARANTINE:
         parsed = parsed.where(F.col("_p.reason").isNull())
     else:

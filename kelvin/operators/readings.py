@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.functions.parsing import render_reading
-from kelvin.session import ship_package
 
 HIGH = "high"
 LOW = "low"
@@ -48,21 +47,19 @@ def custom_filter(
 
     ``predicate`` is either a Column (kept in the JVM and pushed down when it
     can be) or a function from a pandas batch to a boolean Series, for logic
-    that no expression states; that one runs vectorised, batch by batch.
+    that no expression states; that one runs vectorised, batch by batch, and only
+    its answers come back, so the rows keep every null, NaN and large integer.
     """
     if predicate is None:
         predicate = default_custom_predicate()
     if isinstance(predicate, Column):
         return readings.where(predicate)
-    fn = predicate
-    ship_package(readings.sparkSession)
 
-    def keep(batches):
-        for pdf in batches:
-            mask = fn(pdf)
-            yield pdf[mask.fillna(False).astype(bool).to_numpy()]
+    @F.pandas_udf("boolean")
+    def holds(rows: pd.DataFrame) -> pd.Series:
+        return predicate(rows).fillna(False).astype(bool)
 
-    return readings.mapInPandas(keep, schema=readings.schema)
+    return readings.where(holds(F.struct("*")))
 
 
 def filter_odd_tag(records: DataFrame, number: str = "kafka_offset", tag: str = "g") -> DataFrame:
@@ -99,20 +96,19 @@ def union_all(*parts: DataFrame) -> DataFrame:
 
 
 def union_of_routes(routed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The high and the low selections merged back, each row labelled by its route."""
-    high = route_select(routed, [HIGH]).select(*columns, F.lit(HIGH).alias("route"))
-    low = route_select(routed, [LOW]).select(*columns, F.lit(LOW).alias("route"))
-    return union_all(high, low)
+    """The high and the low selections merged back, each row labelled by its route.
+
+    Every row has one of the two labels, so one pass gives both selections.
+    """
+    return route_select(routed, [HIGH, LOW]).select(*columns, F.get("routes", 0).alias("route"))
 
 
 def connect_status(routed: DataFrame) -> DataFrame:
     """High rows become warnings with temperature, low rows healthy rows without it."""
-    high = route_select(routed, [HIGH]).select(
-        "seq", "sensor_id", "temperature", F.lit("warning").alias("status")
-    )
-    low = route_select(routed, [LOW]).select("seq", "sensor_id", F.lit("healthy").alias("status"))
-    return high.unionByName(low, allowMissingColumns=True).select(
-        "seq", "sensor_id", "temperature", "status"
+    high = F.array_contains("routes", HIGH)
+    return routed.select(
+        "seq", "sensor_id", F.when(high, F.col("temperature")).alias("temperature"),
+        F.when(high, "warning").otherwise("healthy").alias("status"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.functions.parsing import control_trim
-from kelvin.plans.partitioning import spread
 
 TOPIC = "vehicle-notify"
 
@@ -48,7 +47,7 @@ def with_notice(records: DataFrame) -> DataFrame:
     """
     cols = records.columns
     staged = (
-        spread(records)
+        records
         .withColumn("_v", F.try_parse_json(F.col("value")))
         .withColumn("_shape", F.schema_of_variant("_v"))
         .withColumn(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.functions.numeric import combine_sum, sum_parts
 from kelvin.operators.lateness import PERIODIC_DELAY_MS
 from kelvin.plans.segmented import DEFAULT_ROWS_PER_BUCKET, exclusive_prefix_max
 
@@ -43,8 +42,7 @@ def tumbling_min(
 def tumbling_summary(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per sensor and window: readings (each seq once), min, max and mean temperature.
 
-    NaN and null temperatures are left out. The mean is the exact sum divided by
-    the count. One exchange on (sensor, window) serves both the dedup by seq and
+    NaN and null temperatures are left out. One exchange on (sensor, window) serves both the dedup by seq and
     the aggregate.
     """
     start = window_start(F.col("ts_ms"), size_ms)
@@ -58,14 +56,12 @@ def tumbling_summary(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame
         .groupBy(*keys, "seq")
         .agg(F.first("temperature").alias("temperature"))
     )
-    parts = sum_parts(F.col("temperature"))
     agg = once.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        *[c.alias(n) for n, c in parts.items()],
+        F.avg("temperature").alias("mean_temperature"),
     )
-    total = combine_sum(F.col("_sum_dec"), F.col("_n_nan"), F.col("_n_pinf"), F.col("_n_ninf"))
     return agg.select(
         "sensor_id",
         "window_start_ms",
@@ -73,7 +69,7 @@ def tumbling_summary(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame
         "readings",
         "min_temperature",
         "max_temperature",
-        (total / F.col("readings").cast("double")).alias("mean_temperature"),
+        "mean_temperature",
     )
 
 

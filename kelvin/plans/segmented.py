@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 # Target rows per bucket: large enough to keep the summaries small, small enough
 # that one (hot key, bucket) window partition fits comfortably in a task.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Above this many buckets the global carry is joined by shuffle instead of broadcast.
-MAX_BROADCAST_BUCKETS = 2_000_000
 
 BUCKET = "_bucket"
 
@@ -85,9 +83,6 @@ def exclusive_prefix_max(
     carry = per_bucket.select(
         BUCKET, *[F.max(f"{t}_b").over(earlier).alias(f"{t}_c") for t in tmp.values()]
     )
-    # One row per bucket; the bucket count is known here, so the broadcast is size-checked.
-    if buckets.count <= MAX_BROADCAST_BUCKETS:
-        carry = F.broadcast(carry)
     w = Window.partitionBy(BUCKET).orderBy(order_col)
     scanned = b.repartition(BUCKET).select(
         "*",

@@ -43,37 +43,3 @@ def output_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder below the output root for one run of ``job``."""
     return f"{output_root(spark)}/kelvin/{job}/{uuid.uuid4().hex}"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``'s executors.
-
-    Jobs that run Python on executors (mapInPandas folds, writers) call this
-    once; the package is zipped below the output root and added with
-    ``addPyFile``, the way code reaches every executor of a cluster.
-    """
-    import importlib.util
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.getLocalProperty("kelvin.shipped") == "1" or getattr(sc, "_kelvin_shipped", False):
-        return
-    pkg_dir = os.path.dirname(importlib.util.find_spec("kelvin").origin)
-    root = output_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        import tempfile
-
-        local = tempfile.mkdtemp(prefix="kelvin-pyfiles-")
-    target_dir = os.path.join(local, "kelvin", "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "kelvin.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    sc._kelvin_shipped = True

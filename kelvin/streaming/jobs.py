@@ -29,7 +29,6 @@ from kelvin.operators.lateness import BOUNDED_DELAY_MS, late_flag
 from kelvin.operators.readings import freezing_message
 from kelvin.operators.words import whitespace_tokens
 from kelvin.plans.segmented import exclusive_prefix_max
-from kelvin.session import ship_package
 from kelvin.sinks import writers
 from kelvin.streaming.carry import BatchCarry
 
@@ -96,7 +95,6 @@ def stream_word_count(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """One row per token occurrence with the word's running count (lines arrive in line_id order)."""
-    ship_package(lines.sparkSession)
     tokens = lines.select(
         "line_id", F.posexplode(whitespace_tokens(F.col("line"))).alias("_pos", "word")
     ).select("line_id", (F.col("_pos") + 1).cast("int").alias("pos"), "word")
@@ -194,7 +192,6 @@ def jump_alert_stream(
     The last value per sensor is checkpointed state that never expires. Two
     queries share the source: the alerts, and the quarantine of bad lines.
     """
-    ship_package(lines.sparkSession)
     parsed = P.with_parsed(lines)
     valid = parsed.where(F.col("_p.reason").isNull()).select(
         "file_name", "line_no", "landed_at",
@@ -364,7 +361,6 @@ def rising_alert_stream(
     checkpointed per sensor; a due timer fires when a later reading's event
     time reaches it. Bad or null values go to the quarantine.
     """
-    ship_package(records.sparkSession)
     parsed = P.with_parsed(records, "value")
     valid = parsed.where(F.col("_p.reason").isNull()).select(
         "kafka_partition", "kafka_offset",
@@ -614,7 +610,6 @@ def rising_alert_processing_time(
     at a time (a rise while one is pending keeps the earlier one). Output
     depends on the wall clock.
     """
-    ship_package(records.sparkSession)
     parsed = P.with_parsed(records, "value")
     valid = parsed.where(F.col("_p.reason").isNull()).select(
         "kafka_partition", "kafka_offset",

@@ -69,7 +69,8 @@ def _cell(v):
     if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return ("nan",)
-        return ("num", float(v))
+        # Sums of doubles depend on the order of addition in their last digits.
+        return ("num", float(f"{v:.11g}"))
     if isinstance(v, (int, np.integer)) and not isinstance(v, bool):
         return ("num", float(v))
     if isinstance(v, (list, tuple, np.ndarray)):

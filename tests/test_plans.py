@@ -51,17 +51,30 @@ def test_latest_value_aggregate_is_hashed(spark, small_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_line_parse_runs_once_after_the_spread(spark, small_dir):
+def test_line_parse_runs_once(spark, small_dir):
     from kelvin.jobs import ingest_jobs as ing
 
     plan = plan_text(ing.parse_readings_job(spark, small_dir))
-    # Filters on the parse sit above the generator, which sits above the spreading exchange.
-    assert plan.index("Filter") < plan.index("Generate") < plan.index("Exchange")
+    # Filters on the parse sit above the generator that holds it.
+    assert plan.index("Filter") < plan.index("Generate")
     assert plan.count("RLIKE") <= 2
 
 
-def test_json_parse_runs_once_after_the_spread(spark, small_dir):
+def test_json_parse_runs_once(spark, small_dir):
     from kelvin.jobs import ingest_jobs as ing
 
     plan = plan_text(ing.json_ingest_job(spark, small_dir))
-    assert plan.index("Filter") < plan.index("Generate") < plan.index("Exchange")
+    assert plan.index("Filter") < plan.index("Generate")
+
+
+def test_building_a_parse_starts_no_job(spark, small_dir):
+    from kelvin.jobs import ingest_jobs as ing
+    from kelvin.operators import parse as P
+
+    lines = ing._lines(spark, small_dir).dropDuplicates(["file_name", "line_no"])
+    spark.sparkContext.setJobGroup("building", "a plan only")
+    try:
+        P.parse_readings(lines, P.QUARANTINE)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
