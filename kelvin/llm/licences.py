@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.llm.words import split_words, WordHashes, shingles
+from kelvin.llm.words import WordHashes, shingles, split_words
 
 UNKNOWN = "unknown"
 
@@ -56,7 +56,7 @@ FAMILIES = [UNKNOWN, *TEMPLATES]
 
 NGRAM_WORDS, FEATURES = 3, 1 << 14
 #: Paragraphs without a licence that training sees at most, and variations of each template.
-MAX_OTHER_PARAGRAPHS, VARIATIONS = 4000, 60
+MAX_OTHER_PARAGRAPHS, VARIATIONS = 1500, 60
 #: A prediction needs this probability, and this share of a template's n-grams.
 MIN_PROBABILITY, MIN_TEMPLATE_SHARE = 0.5, 0.5
 _MARKS = b".,;:!?()[]{}\"'*<>"
@@ -108,11 +108,10 @@ def train_licences(others: list[str], seed: int = 11, rounds: int = 300) -> np.n
     weights = np.zeros((FEATURES + 1, len(FAMILIES)))
     squares = np.full_like(weights, 1e-6)
     for _ in range(rounds):
-        total = np.zeros_like(truth)
-        np.add.at(total, row, weights[column] * scale[row][:, None])
+        total = np.stack([np.bincount(row, w[column], len(rows)) for w in weights.T], axis=1) * scale[:, None]
         error = truth - _shares(total + weights[-1])
-        gradient = -1e-5 * weights
-        np.add.at(gradient, column, error[row] * scale[row][:, None] / len(rows))
+        pull = error * scale[:, None] / len(rows)
+        gradient = np.stack([np.bincount(column, e[row], FEATURES + 1) for e in pull.T], axis=1) - 1e-5 * weights
         gradient[-1] += error.mean(axis=0)
         squares += gradient**2
         weights += 0.5 * gradient / np.sqrt(squares)
@@ -124,10 +123,10 @@ def _shares(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=-1, keepdims=True)
 
 
-def licence_statements(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Every paragraph that declares a known licence: doc_id, paragraph (from 0), family, probability, template_share, statement.
+def licence_statements(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every paragraph that declares a known licence.
+
+    Returns doc_id, paragraph (from 0), family, probability, template_share and statement.
 
     Paragraphs end at line feeds. Null and empty texts declare nothing; repeated
     rows are reported each time; an empty table gives an empty one; other columns
@@ -137,7 +136,7 @@ def licence_statements(
     lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "statement"))
     # Sampled by a hash, from a share of the documents that is enough for the bounded number.
     wanted = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows.count() // MAX_OTHER_PARAGRAPHS))) == 0
-    plain = ~F.lower("statement").rlike("licen[cs]e|copyright|spdx") & (F.length("statement") < 2000)
+    plain = ~F.lower("statement").rlike("licen[cs]e|copyright|spdx") & (F.length("statement") < 500)
     others = lines.where(wanted & plain).select("statement").limit(MAX_OTHER_PARAGRAPHS)
     weights = train_licences(sorted(r["statement"] for r in others.collect())).astype(np.float32)
     model = docs.sparkSession.sparkContext.broadcast(weights)

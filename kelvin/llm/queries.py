@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import language, near, pieces, quality, sharding, spans, tiling, topk
+from kelvin.llm import language, licences, near, pieces, quality, sharding, spans, tiling, topk
 
 
 #: Texts on which the rebuilt tokenizer must agree with the SentencePiece library before it runs.
@@ -73,3 +73,8 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that declares a known licence."""
+    return licences.licence_statements(_table(spark, tables_dir, "documents"))
