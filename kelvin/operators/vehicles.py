@@ -38,6 +38,17 @@ def _typed(value: Column, sql_type: str, schema_name: str) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit(schema_name), F.try_variant_get(value, "$", sql_type))
 
 
+def _json_value(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value, else null.
+
+    The parser stops at the end of the first value. Inside a list and inside an
+    object, what follows must fit as well, and only nothing fits both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def with_notice(records: DataFrame) -> DataFrame:
     """Add ``_reason`` (null when accepted) and the four typed fields.
 
@@ -48,7 +59,7 @@ def with_notice(records: DataFrame) -> DataFrame:
     cols = records.columns
     staged = (
         records
-        .withColumn("_v", F.try_parse_json(F.col("value")))
+        .withColumn("_v", _json_value(F.col("value")))
         .withColumn("_shape", F.schema_of_variant("_v"))
         .withColumn(
             "_reason_n",

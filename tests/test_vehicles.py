@@ -19,6 +19,10 @@ MESSAGES = [
     (8, "null"),
     (9, '{"ID": 5, "InfoIDs": ["a"], "Detail": "caf\\u00e9 ☃"}'),
     (10, "not json"),
+    (11, '{"id": 6} xyz'),
+    (12, '{"id": 7}] x'),
+    (13, '{"id": 8}} x'),
+    (14, '{"id": 9}, {"id": 10}'),
 ]
 
 
@@ -44,7 +48,7 @@ def test_accepted_fields(records):
 def test_rejects(records):
     got = {r["kafka_offset"]: r["reason"] for r in V.vehicle_notice_rejects(records).collect()}
     assert got == {3: "malformed", 4: "missing", 5: "missing", 6: "not_object", 7: "not_object",
-                   8: "not_object", 10: "malformed"}
+                   8: "not_object", **dict.fromkeys(range(10, 15), "malformed")}
 
 
 def test_info_ids(records):
