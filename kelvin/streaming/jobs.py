@@ -12,6 +12,7 @@ lands exactly once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from kelvin.operators.readings import freezing_message
 from kelvin.operators.words import whitespace_tokens
 from kelvin.plans.segmented import exclusive_prefix_max
 from kelvin.sinks import writers
+from kelvin.sinks.payloads import search_documents
 from kelvin.streaming.carry import BatchCarry
 
 LINE_ORDER = ["landed_at", "file_name", "line_no"]
@@ -124,6 +126,14 @@ def word_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
+def _with_event_ms(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with event_ms and _reason; seconds too many for 64-bit milliseconds are a bad timestamp."""
+    ms = F.try_multiply(F.col("_p.ts"), F.lit(1000))
+    return parsed.withColumn("event_ms", ms).withColumn(
+        "_reason", F.coalesce("_p.reason", F.when(ms.isNull(), F.lit("bad_timestamp")))
+    )
+
+
 # ---- reading lines: freezing, jumps, windows ----------------------------------------------------
 
 
@@ -139,8 +149,8 @@ def freezing_alert_stream(
                 "file_name", "line_no", "landed_at",
                 F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.ts").alias("ts"),
                 F.col("_p.temperature").alias("temperature"),
-            ).withColumn("event_time", F.timestamp_millis(F.col("ts") * 1000))
-            valid.drop("event_time").write.mode("overwrite").parquet(_batch_dir(out_dir, "main", batch_id))
+            )
+            valid.write.mode("overwrite").parquet(_batch_dir(out_dir, "main", batch_id))
             t = F.col("temperature")
             valid.where((t < 32.0) & ~F.isnan(t)).select(
                 "file_name", "line_no", "sensor_id", freezing_message(F.col("sensor_id")).alias("message")
@@ -254,15 +264,15 @@ def window_min_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = carry.before(batch_id, {"max_ms": None, "open": None})
-        parsed = P.with_parsed(batch).persist()
+        parsed = _with_event_ms(P.with_parsed(batch)).persist()
         try:
-            parsed.where(F.col("_p.reason").isNotNull()).select(
-                "file_name", "line_no", "line", F.col("_p.reason").alias("reason")
+            parsed.where(F.col("_reason").isNotNull()).select(
+                "file_name", "line_no", "line", F.col("_reason").alias("reason")
             ).write.mode("overwrite").parquet(_batch_dir(out_dir, "rejects", batch_id))
-            valid = parsed.where(F.col("_p.reason").isNull()).select(
+            valid = parsed.where(F.col("_reason").isNull()).select(
                 "landed_at", "file_name", "line_no",
                 F.col("_p.sensor_id").alias("sensor_id"),
-                (F.col("_p.ts") * 1000).alias("event_ms"),
+                "event_ms",
                 F.col("_p.temperature").alias("temperature"),
             )
             marked = _exclusive_max_in_files(valid, "event_ms")
@@ -303,6 +313,41 @@ def window_min_stream(
     return _trigger(w, available_now, None).start()
 
 
+def search_index_stream(
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, client_factory: Callable[[], writers.BulkClient] | None = None,
+    available_now: bool = True, interval: str = "5 seconds",
+) -> StreamingQuery:
+    """One search document per valid reading line as files land, and a quarantine of the others.
+
+    The id ``file:line`` makes a retried step or a re-landed copy overwrite its
+    document. Progress is checkpointed every ``interval``. Documents also land in
+    ``out_dir``; ``indexed_documents`` reads them.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parsed = P.with_parsed(batch).persist()
+        try:
+            valid = parsed.where(F.col("_p.reason").isNull()).select("file_name", "line_no", "_p.*")
+            doc_id = F.concat("file_name", F.lit(":"), F.col("line_no").cast("string"))
+            docs = search_documents(valid, doc_id, F.col("ts")).dropDuplicates(["doc_id"])
+            docs.write.mode("overwrite").parquet(_batch_dir(out_dir, "documents", batch_id))
+            if client_factory is not None:
+                writers.index_documents(docs, client_factory)
+            parsed.where(F.col("_p.reason").isNotNull()).select(
+                "file_name", "line_no", "line", F.col("_p.reason").alias("reason")
+            ).write.mode("overwrite").parquet(_batch_dir(out_dir, "rejects", batch_id))
+        finally:
+            parsed.unpersist()
+
+    w = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(each)
+    return _trigger(w, available_now, interval).start()
+
+
+def indexed_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The documents an index holds after ``search_index_stream``, one per id."""
+    return read_batches(spark, out_dir, "documents").dropDuplicates(["doc_id"])
+
+
 def flush_open_windows(spark: SparkSession, out_dir: str, checkpoint_dir: str, size_ms: int = Wn.WINDOW_MS) -> None:
     """End of input: every window still open is final now."""
     last = BatchCarry(spark, f"{checkpoint_dir}/carry").latest()
@@ -361,18 +406,18 @@ def rising_alert_stream(
     checkpointed per sensor; a due timer fires when a later reading's event
     time reaches it. Bad or null values go to the quarantine.
     """
-    parsed = P.with_parsed(records, "value")
-    valid = parsed.where(F.col("_p.reason").isNull()).select(
+    parsed = _with_event_ms(P.with_parsed(records, "value"))
+    valid = parsed.where(F.col("_reason").isNull()).select(
         "kafka_partition", "kafka_offset",
         F.col("_p.sensor_id").alias("sensor_id"),
-        (F.col("_p.ts") * 1000).alias("event_ms"),
+        "event_ms",
         F.col("_p.temperature").alias("temperature"),
     )
     alerts = valid.groupBy("sensor_id").applyInPandasWithState(
         _rising_state(timer_ms), _RISING_OUT, _RISING_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    rejects = parsed.where(F.col("_p.reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.col("value").alias("line"), F.col("_p.reason").alias("reason")
+    rejects = parsed.where(F.col("_reason").isNotNull()).select(
+        "kafka_partition", "kafka_offset", F.col("value").alias("line"), F.col("_reason").alias("reason")
     )
     qa = _trigger(
         alerts.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/alerts"),
@@ -476,15 +521,27 @@ def late_audit_stream(
     """Mark each reading late or not under the bounded watermark, carried across steps.
 
     Readings arrive in seq order. The carry holds the largest seq and event
-    time seen before each step; a copy of an earlier seq is skipped.
+    time seen before each step; a copy of an earlier reading is skipped, and
+    an earlier reading that never came before fails the stream.
     """
     spark = readings.sparkSession
     carry = BatchCarry(spark, f"{checkpoint_dir}/carry")
 
+    def _fail_on_unseen(earlier: DataFrame) -> None:
+        timed = earlier.where(F.col("ts_ms").isNotNull()).select("seq")
+        lowest = timed.agg(F.min("seq")).first()[0]
+        if lowest is None:
+            return
+        audited = read_batches(spark, out_dir, "audited").where(F.col("seq") >= lowest).select("seq")
+        unseen = timed.join(audited, "seq", "left_anti").first()
+        if unseen:
+            raise ValueError(f"reading {unseen['seq']} arrived after later ones; the feed must be in seq order")
+
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = carry.before(batch_id, {"max_seq": None, "max_ts": None})
         rows = batch.select("seq", "sensor_id", "ts_ms")
         if prev["max_seq"] is not None:
+            _fail_on_unseen(rows.where(F.col("seq") <= F.lit(prev["max_seq"])))
             rows = rows.where(F.col("seq") > F.lit(prev["max_seq"]))
         rows = rows.persist()
         try:

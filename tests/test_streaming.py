@@ -77,6 +77,42 @@ def test_window_min_stream_drops_late_lines(spark, tmp_path):
     assert got == [("a", 100000, 20.0), ("a", 130000, 5.0), ("b", 100000, 29.0), ("b", 200000, 1.0)]
 
 
+def one_line_file(name: str, line: str) -> pa.Table:
+    return pa.table({
+        "file_name": [name], "line_no": pa.array([1], pa.int64()), "line": [line],
+        "landed_at": pa.array([datetime(2026, 3, 3, tzinfo=timezone.utc)], pa.timestamp("us", tz="UTC")),
+    })
+
+
+def test_window_min_stream_quarantines_times_too_large_for_milliseconds(spark, tmp_path):
+    # Made up for the test: the largest 64-bit number of seconds.
+    files = [one_line_file("gw/a.csv", f"a, {2**63 - 1}, 1.0"), one_line_file("gw/b.csv", "a, 100, 2.0")]
+    out, ckpt = run_in_two_parts(spark, tmp_path, files, schemas.READING_LINES, J.window_min_stream)
+    J.flush_open_windows(spark, out, ckpt)
+    assert [r["min_temperature"] for r in J.read_batches(spark, out, "windows").collect()] == [2.0]
+    assert [(r["file_name"], r["reason"]) for r in J.read_batches(spark, out, "rejects").collect()] == [
+        ("gw/a.csv", "bad_timestamp")]
+
+
+def test_search_index_stream_overwrites_a_relanded_line(spark, tmp_path):
+    files = [*line_files(), line_files()[0]]
+    out, _ = run_in_two_parts(spark, tmp_path, files, schemas.READING_LINES, J.search_index_stream)
+    docs = {r["doc_id"]: (r["senor_id"], r["temperature"], r["timestamp"]) for r in J.indexed_documents(spark, out).collect()}
+    assert len(docs) == J.indexed_documents(spark, out).count() == 9
+    assert docs["gw/1.csv:3"] == ("a", "35.5", "101")
+
+
+def test_late_audit_stream_fails_on_a_reading_it_never_saw(spark, tmp_path):
+    def reading(seq):
+        return pa.table({
+            "seq": pa.array([seq], pa.int64()), "sensor_id": ["s"], "ts_ms": pa.array([seq], pa.int64()),
+            "temperature": [1.0], "received_at": pa.array([None], pa.timestamp("us", tz="UTC")),
+        })
+
+    with pytest.raises(Exception, match="reading 3 arrived after later ones"):
+        run_in_two_parts(spark, tmp_path, [reading(s) for s in (2, 5, 5, 3)], schemas.READINGS, J.late_audit_stream)
+
+
 @pytest.mark.parametrize("rows_per_file", [1, 9, 25])
 def test_late_audit_stream_equals_batch(spark, tmp_path, rows_per_file):
     rows = [(i * 2, "s" if i % 3 else "t", 1000 * (i % 7) + 10 * i, float(i)) for i in range(60)]
