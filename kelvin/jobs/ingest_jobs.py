@@ -244,3 +244,29 @@ def vehicle_info_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_notice_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.subscription_notice_counts(_notices(spark, tables_dir))
+
+
+def ingest_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything that ingest rejects, from files and both topics, in one table below ``out_dir``.
+
+    source, origin (file, or partition of the topic), position (line or offset),
+    body and reason. Copies of a record count once, and a rerun replaces the table.
+    """
+    files = P.rejected_lines(_lines(spark, tables_dir)).select(
+        F.lit("files").alias("source"), F.col("file_name").alias("origin"), F.col("line_no").alias("position"),
+        F.col("line").alias("body"), "reason",
+    )
+    bus = [F.col("kafka_partition").cast("string").alias("origin"), F.col("kafka_offset").alias("position")]
+    raw = P.rejected_lines(
+        _records(spark, tables_dir, "sensor-raw"), keep=("kafka_partition", "kafka_offset"), line_col="value"
+    ).select(
+        F.lit("sensor-raw").alias("source"), *bus, F.col("line").alias("body"),
+        F.when(F.col("line").isNull(), V.MISSING).otherwise(F.col("reason")).alias("reason"),
+    )
+    notices = V.vehicle_notice_rejects(_records(spark, tables_dir, V.TOPIC)).select(
+        F.lit(V.TOPIC).alias("source"), *bus, F.col("value").alias("body"), "reason"
+    )
+    out = f"{out_dir or scratch_path(spark, 'ingest_quarantine')}/quarantine"
+    rejected = files.unionByName(raw).unionByName(notices).dropDuplicates(["source", "origin", "position"])
+    rejected.write.mode("overwrite").parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)

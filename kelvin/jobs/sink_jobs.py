@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.functions.parsing import render_number
 from kelvin.jobs.ingest_jobs import parsed_lines_sql, write_rejects
 from kelvin.operators import parse as P
 from kelvin.operators.readings import render_readings
@@ -143,6 +144,41 @@ FROM (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY seq) = 1)
 """
 
 
+def sink_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors whose entry in the relational table or the hash isn't what the feed's last readings give."""
+    readings = _readings(spark, tables_dir)
+    table, store = read_table(spark, tables_dir, "temperature"), read_table(spark, tables_dir, "sensor_hash")
+    text = render_number(F.col("temp")).alias("value")
+    in_table = S.differing_entries(
+        "table", S.table_upserts(readings, ["seq"]).select(F.col("seneot").alias("sensor_id"), text),
+        table.select(F.col("seneot").alias("sensor_id"), text),
+    )
+    in_hash = S.differing_entries(
+        "hash", S.hash_fields(readings, ["seq"]).select(F.col("field").alias("sensor_id"), "value"),
+        store.where(F.col("hash") == S.HASH_NAME).select(F.col("field").alias("sensor_id"), "value"),
+    )
+    return in_table.union(in_hash)
+
+
+SINK_RECONCILIATION_SQL = f"""
+WITH e AS (
+  SELECT 'table' AS target, sensor_id, {_TEXT.format(t="arg_max(temperature, seq)")} AS expected
+  FROM readings WHERE isfinite(temperature) GROUP BY ALL
+  UNION ALL
+  SELECT 'hash', sensor_id, {_TEXT.format(t="arg_max(temperature, seq)")}
+  FROM readings WHERE temperature IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT 'table' AS target, seneot AS sensor_id, {_TEXT.format(t="temp")} AS stored FROM temperature
+  UNION ALL
+  SELECT 'hash', field, value FROM sensor_hash WHERE hash = 'sensor_temperature')
+SELECT coalesce(e.target, s.target) AS target, coalesce(e.sensor_id, s.sensor_id) AS sensor_id,
+       CASE WHEN s.target IS NULL THEN 'missing' WHEN e.target IS NULL THEN 'unreported' ELSE 'different' END AS status,
+       expected, stored
+FROM e FULL JOIN s ON e.target = s.target AND e.sensor_id = s.sensor_id
+WHERE e.target IS NULL OR expected IS DISTINCT FROM stored
+"""
+
+
 def readings_to_jdbc_job(
     spark: SparkSession,
     tables_dir: str,

@@ -141,6 +141,31 @@ FROM ({_WINDOWED}) WHERE dropped
 """
 
 
+def window_min_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.window_min_corrections(_readings(spark, tables_dir))
+
+
+WINDOW_MIN_CORRECTIONS_SQL = f"""
+SELECT c.sensor_id, c.window_start_ms, c.window_end_ms, p.min_temperature AS published_min,
+       c.min_temperature AS corrected_min
+FROM ({TUMBLING_MIN_SQL}) c LEFT JOIN ({TUMBLING_MIN_DROP_LATE_SQL}) p
+  ON c.sensor_id IS NOT DISTINCT FROM p.sensor_id AND c.window_start_ms = p.window_start_ms
+WHERE p.min_temperature IS DISTINCT FROM c.min_temperature
+"""
+
+
+def sensor_silences_job(spark: SparkSession, tables_dir: str, bound_ms: int = 3_600_000) -> DataFrame:
+    return W.sensor_silences(_readings(spark, tables_dir), bound_ms)
+
+
+SENSOR_SILENCES_SQL = """
+SELECT sensor_id, ts_ms AS silent_from_ms, resumed_ms
+FROM (SELECT *, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS resumed_ms
+      FROM (SELECT DISTINCT sensor_id, ts_ms FROM readings WHERE ts_ms IS NOT NULL))
+WHERE coalesce(resumed_ms, (SELECT max(ts_ms) FROM readings)) - ts_ms > 3600000
+"""
+
+
 def approx_temperature_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_temperature_quantiles(_readings(spark, tables_dir))
 

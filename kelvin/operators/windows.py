@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvin.operators.lateness import PERIODIC_DELAY_MS
@@ -127,3 +127,49 @@ def window_min_late_rows(
     return marked.where(F.col("dropped")).select(
         "seq", "sensor_id", "ts_ms", "temperature", "window_start_ms", "watermark_ms"
     )
+
+
+def window_min_corrections(
+    readings: DataFrame,
+    size_ms: int = WINDOW_MS,
+    delay_ms: int = PERIODIC_DELAY_MS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Windows whose minimum changes once the readings dropped as late are counted too.
+
+    published_min is what ``tumbling_min_drop_late`` gives, null where it lacks the
+    window; corrected_min is what ``tumbling_min`` gives. Both come from one pass.
+    """
+    marked = with_window_watermark(
+        readings.select("seq", "sensor_id", "ts_ms", "temperature"), size_ms, delay_ms, rows_per_bucket
+    )
+    both = marked.where(F.col("temperature").isNotNull()).groupBy("sensor_id", "window_start_ms").agg(
+        F.min(F.when(~F.col("dropped"), F.col("temperature"))).alias("published_min"),
+        F.min("temperature").alias("corrected_min"),
+    )
+    return both.where("published_min IS NULL OR corrected_min < published_min").select(
+        "sensor_id", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+        "published_min", "corrected_min",
+    )
+
+
+def sensor_silences(readings: DataFrame, bound_ms: int = 3_600_000) -> DataFrame:
+    """Times for which a sensor sent nothing: sensor_id, silent_from_ms, resumed_ms.
+
+    A silence is longer than ``bound_ms``; resumed_ms is null if the sensor hasn't
+    reported again by the newest event time of all sensors. Two times within one slot
+    of ``bound_ms`` are never that far apart, so only each slot's first and last time
+    are compared: a busy sensor leaves as few rows as a quiet one.
+    """
+    timed = readings.where(F.col("ts_ms").isNotNull())
+    slots = timed.groupBy("sensor_id", window_start(F.col("ts_ms"), bound_ms).alias("slot")).agg(
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
+    )
+    newest = timed.agg(F.max("ts_ms")).first()[0]
+    resumed = F.lead("first_ms").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    until = F.coalesce("resumed_ms", F.lit(newest).cast("long"))
+    return (
+        slots.withColumn("resumed_ms", resumed)
+        .where(until - F.col("last_ms") > bound_ms)
+        .select("sensor_id", F.col("last_ms").alias("silent_from_ms"), "resumed_ms")
+    )

@@ -78,6 +78,26 @@ def hash_store_after(current: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
+def differing_entries(target: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Sensors for which a target doesn't hold what it should: target, sensor_id, status, expected, stored.
+
+    ``expected`` and ``stored`` are (sensor_id, value) rows of text. status is
+    ``missing`` where the target has no entry, ``unreported`` where nothing is
+    expected, else ``different``.
+    """
+    none = F.lit(None).cast("string")
+    sides = expected.select("sensor_id", F.col("value").alias("expected"), none.alias("stored"), F.lit(False).alias("held")).union(
+        stored.select("sensor_id", none, "value", F.lit(True))
+    )
+    both = sides.groupBy("sensor_id").agg(
+        F.max("expected").alias("expected"), F.max("stored").alias("stored"), F.max("held").alias("held")
+    )
+    status = F.when(~F.col("held"), "missing").when(F.col("expected").isNull(), "unreported").otherwise("different")
+    return both.where(~F.equal_null("expected", "stored") | F.col("expected").isNull()).select(
+        F.lit(target).alias("target"), "sensor_id", status.alias("status"), "expected", "stored"
+    )
+
+
 def search_documents(rows: DataFrame, doc_id: Column, ts: Column, index: str = INDEX_NAME) -> DataFrame:
     """One document per row: index, doc_id and the three text fields (target's own spelling)."""
     return rows.select(

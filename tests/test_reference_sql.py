@@ -48,6 +48,8 @@ CASES = {
     "tumbling_summary": (tj.tumbling_summary_job, tj.TUMBLING_SUMMARY_SQL),
     "tumbling_min_drop_late": (tj.tumbling_min_drop_late_job, tj.TUMBLING_MIN_DROP_LATE_SQL),
     "window_min_late_rows": (tj.window_min_late_rows_job, tj.WINDOW_MIN_LATE_ROWS_SQL),
+    "window_min_corrections": (tj.window_min_corrections_job, tj.WINDOW_MIN_CORRECTIONS_SQL),
+    "sensor_silences": (tj.sensor_silences_job, tj.SENSOR_SILENCES_SQL),
     "lateness_bounded": (tj.lateness_bounded_job, tj.LATENESS_BOUNDED_SQL),
     "lateness_periodic": (tj.lateness_periodic_job, tj.LATENESS_PERIODIC_SQL),
     "lateness_ascending": (tj.lateness_ascending_job, tj.LATENESS_ASCENDING_SQL),
@@ -63,6 +65,7 @@ CASES = {
     "jdbc_upsert": (sj.jdbc_upsert_job, sj.JDBC_UPSERT_SQL),
     "redis_hash_sink": (sj.redis_hash_sink_job, sj.REDIS_HASH_SINK_SQL),
     "search_index_sink": (sj.search_index_sink_job, sj.SEARCH_INDEX_SINK_SQL),
+    "sink_reconciliation": (sj.sink_reconciliation_job, sj.SINK_RECONCILIATION_SQL),
     "readings_to_jdbc": (sj.readings_to_jdbc_job, sj.READINGS_TO_JDBC_SQL),
     "readings_to_redis": (sj.readings_to_redis_job, sj.READINGS_TO_REDIS_SQL),
     "readings_to_search_index": (sj.readings_to_search_index_job, sj.READINGS_TO_SEARCH_INDEX_SQL),
