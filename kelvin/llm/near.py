@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 
 from kelvin.llm.components import connected_components
 from kelvin.llm.scratch import written
-from kelvin.llm.words import WordHashes, mix, shingles
+from kelvin.llm.words import WordHashes, mix, shingles, text_slices
 
-#: Sets in one block of a large group; a task holds two blocks.
-BLOCK_SETS = 2000
+#: Sets, and n-grams of all its sets, in one block of a large group; a task holds two blocks.
+BLOCK_SETS, BLOCK_NGRAMS = 2000, 2_000_000
 LARGEST_SET = 2**31 - 1
+#: Text that a task takes at a time while it looks for n-grams and parts that its documents share.
+TASK_BYTES = 12 << 20
 #: An n-gram is common from so many documents on; tasks hold the most common ones, so their number is bounded.
 COMMON_DOCS, MAX_COMMON = 8, 1 << 20
 #: Bands of set sizes span the threshold's inverse to this power; below 1, similar sets could lie further apart.
@@ -225,12 +227,17 @@ def _repeated_ngrams(words_per_ngram: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            sets = [np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text")]
-            ngrams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            more = counts > 1
+        for batch in text_slices(batches, TASK_BYTES):
+            sets = (np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text"))
+            ngrams = np.concatenate([np.empty(0, np.uint64), *sets])
+            ngrams.sort()
+            # Runs of equal n-grams start and end where "like the one before" changes.
+            alike = np.zeros(len(ngrams) + 1, np.int8)
+            alike[1:-1] = ngrams[1:] == ngrams[:-1]
+            change = np.diff(alike)
+            first, last = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ngrams[more].view(np.int64)), pa.array(counts[more].astype(np.int64))], names=["ngram", "docs"]
+                [pa.array(ngrams[first].view(np.int64)), pa.array(last - first + 1)], names=["ngram", "docs"]
             )
 
     return run
@@ -256,27 +263,35 @@ def _signatures(words_per_ngram: int, percent: int, common_table):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, similarity, common = WordHashes(), Similarity(percent), common_table.value
-        for batch in batches:
+        for batch in text_slices(batches, TASK_BYTES):
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            sets = [np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text")]
-            keys = [similarity.part_keys(s, common) if len(s) else s for s in sets]
-            owner = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
+            sizes, sums, xors, keys = [], [], [], []
+            for text in batch.column("text"):
+                ngrams = np.unique(shingles(hashes.of(text.as_py()), words_per_ngram))
+                sizes.append(len(ngrams))
+                sums.append(int(mix(ngrams).sum(dtype=np.uint64).view(np.int64)))
+                xors.append(int(np.bitwise_xor.reduce(mix(~ngrams), initial=np.uint64(0)).view(np.int64)))
+                keys.append(similarity.part_keys(ngrams, common) if len(ngrams) else ngrams)
+            counts = [len(k) for k in keys]
+            owner = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
             flat = np.concatenate([np.empty(0, np.uint64), *keys])
+            del keys
             order = np.lexsort((docs[owner], flat))
             first = np.ones(len(flat), bool)
-            first[1:] = flat[order][1:] != flat[order][:-1]
+            ordered = flat[order]
+            first[1:] = ordered[1:] != ordered[:-1]
+            del ordered
             leader = np.empty(len(flat), np.int64)
             leader[order] = docs[owner[order][first]][np.cumsum(first) - 1]
             leads = np.zeros(len(flat), bool)
             leads[order] = first
-            ends = np.cumsum([len(k) for k in keys])[:-1]
-            brought = [k[m].view(np.int64) for k, m in zip(np.split(flat, ends), np.split(leads, ends), strict=True)] if sets else []
-            named = [np.unique(d[~m]) for d, m in zip(np.split(leader, ends), np.split(leads, ends), strict=True)] if sets else []
+            ends = np.cumsum(counts)[:-1]
+            brought = [k[m].view(np.int64) for k, m in zip(np.split(flat, ends), np.split(leads, ends), strict=True)] if counts else []
+            named = [np.unique(d[~m]) for d, m in zip(np.split(leader, ends), np.split(leads, ends), strict=True)] if counts else []
+            del order, first, owner, flat, leader, leads
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                    pa.array([int(np.bitwise_xor.reduce(mix(~s), initial=np.uint64(0)).view(np.int64)) for s in sets], pa.int64()),
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(xors, pa.int64()),
                     pa.array(brought, pa.list_(pa.int64())), pa.array(named, pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "n_shingles", "set_sum", "set_xor", "parts", "known"],
@@ -298,13 +313,14 @@ def _join_groups(words_per_ngram: int, percent: int):
             )
 
         for batch in batches:
-            for now in batch.to_pylist():
-                if key != (now["cluster"], now["block"], now["other"]):
+            for *group, doc, text in zip(*(batch.column(c) for c in ("cluster", "block", "other", "doc_id", "text")), strict=True):
+                group = [g.as_py() for g in group]
+                if key != group:
                     if len(sets) > 1:
                         yield links()
-                    key, docs, sets = (now["cluster"], now["block"], now["other"]), [], []
-                docs.append(now["doc_id"])
-                sets.append(np.unique(shingles(hashes.of(now["text"]), words_per_ngram)))
+                    key, docs, sets = group, [], []
+                docs.append(doc.as_py())
+                sets.append(np.unique(shingles(hashes.of(text.as_py()), words_per_ngram)))
         if len(sets) > 1:
             yield links()
 
@@ -339,9 +355,9 @@ def near_duplicates(
 
     same_set = ["n_shingles", "set_sum", "set_xor"]
     firsts = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
-    members = firsts.join(clusters, F.col("first_id") == F.col("node")).select("first_id", "cluster")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    members = firsts.join(clusters, F.col("first_id") == F.col("node")).select("first_id", "cluster", "n_shingles")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("ngrams")).where("members > 1")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_SETS, F.col("ngrams") / BLOCK_NGRAMS)).cast("int")
     own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
     placed = (
         members.join(sizes, "cluster")

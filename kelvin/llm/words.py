@@ -6,7 +6,12 @@ Two different words share a hash with a chance of about one in 10^19.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Distinct words a task remembers before it starts afresh; bounds its memory.
@@ -53,3 +58,12 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = mix(total + hashes[i : len(hashes) - n + 1 + i])
     return total
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``max_bytes`` of their column ``text``; a longer text stays whole."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
