@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kelvin.session import scratch_path
 
@@ -18,6 +19,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, row: str) -> DataFrame:
+    """``df`` with a number of its own for every row in the column ``row``.
+
+    It is written out first: computed again, the rows could get other numbers.
+    """
+    return written(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}

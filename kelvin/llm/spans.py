@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from kelvin.llm.scratch import unused_name
+from kelvin.llm.scratch import numbered, unused_name
 
 #: A run is complete with this many sentences and words, or with this many words alone.
 MIN_SENTENCES, MIN_WORDS, ENOUGH_WORDS = 3, 12, 40
@@ -32,7 +33,7 @@ SENTENCE_START = re.compile(r"(?<=[.!?…。！？]) +(?=\S)|\n+|(?<=[^\W\d_A-Z]
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-SPAN_FIELDS = "span long, doc_id long, first int, last int, repeated boolean"
+SPAN_FIELDS = "span long, doc_id long, row long, first int, last int, repeated boolean"
 
 
 def sentence_bounds(text: str) -> np.ndarray:
@@ -80,31 +81,38 @@ def sentence_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of each batch of documents; where a batch repeats a run, only its first place has yet to meet others."""
     for batch in batches:
-        docs, found = batch.column("doc_id").to_numpy(zero_copy_only=False), [sentence_runs(t.as_py()) for t in batch.column("text")]
+        found = [sentence_runs(t.as_py()) for t in batch.column("text")]
         if not found:
             continue
         spans, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
-        doc_ids = np.repeat(docs, [len(f[0]) for f in found])
-        order = np.lexsort((first, doc_ids, spans))
-        spans, first, last, doc_ids = spans[order], first[order], last[order], doc_ids[order]
+        at = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        rows = batch.column("row").to_numpy()[at]
+        # By document id, rows without one last; then by row and position.
+        place = np.empty(len(found), np.int64)
+        place[pc.sort_indices(batch, [("doc_id", "ascending"), ("row", "ascending")]).to_numpy()] = np.arange(len(found))
+        order = np.lexsort((first, place[at], spans))
+        spans, first, last, rows, at = spans[order], first[order], last[order], rows[order], at[order]
         repeated = np.concatenate([[False], spans[1:] == spans[:-1]])[: len(spans)]
         # Known repeats need to meet nobody: spread them instead of adding to a frequent hash.
-        spans = np.where(repeated, doc_ids.astype(np.uint64) * np.uint64(BASE) + first.astype(np.uint64), spans)
+        spans = np.where(repeated, rows.astype(np.uint64) * np.uint64(BASE) + first.astype(np.uint64), spans)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(spans.view(np.int64)), pa.array(doc_ids), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32)), pa.array(repeated)],
-            names=["span", "doc_id", "first", "last", "repeated"],
+            [pa.array(spans.view(np.int64)), batch.column("doc_id").take(pa.array(at)), pa.array(rows),
+             pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(repeated)],
+            names=["span", "doc_id", "row", "first", "last", "repeated"],
         )
 
 
-def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every place but the first of each repeated run: doc_id and its first and last sentence, from 0."""
-    runs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where(
-        "doc_id IS NOT NULL"
+def repeated_runs(docs: DataFrame, row: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every place but the first of each repeated run: row and its first and last sentence, from 0.
+
+    ``row`` names a column that numbers the rows of ``docs``.
+    """
+    runs = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.col(row).alias("row"), F.col(text).alias("text")
     ).mapInArrow(_runs, SPAN_FIELDS)
     # A known repeat sorts behind the real runs of its borrowed hash, so it can't displace a first place.
-    place = F.row_number().over(Window.partitionBy("span").orderBy("repeated", "doc_id", "first"))
-    return runs.withColumn("place", place).where("repeated OR place > 1").select("doc_id", "first", "last")
+    order = Window.partitionBy("span").orderBy("repeated", F.asc_nulls_last("doc_id"), "row", "first")
+    return runs.withColumn("place", F.row_number().over(order)).where("repeated OR place > 1").select("row", "first", "last")
 
 
 def _without(text: str, runs: list[dict]) -> tuple[str, int]:
@@ -121,17 +129,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """``docs`` with repeated passages removed from its texts, and removed_sentences added.
 
     All rows and columns stay; only the text changes. A text made up of repeats
-    becomes empty; null and empty texts stay as they are. A row without a
-    doc_id keeps its text. Rows that share a doc_id count as one document whose
-    texts are cut at the same places, so ids should be unique. An empty table
-    gives an empty one.
+    becomes empty; null and empty texts stay as they are. Each row counts for
+    itself: of rows that share a doc_id one comes first, and rows without a
+    doc_id come last. An empty table gives an empty one.
     """
     docs = docs.drop("removed_sentences")
-    cut_doc, cuts = unused_name(docs, "cut_doc"), unused_name(docs, "cuts")
-    places = repeated_runs(docs, doc_id, text).groupBy(F.col("doc_id").alias(cut_doc)).agg(
+    row, cuts = unused_name(docs, "row"), unused_name(docs, "cuts")
+    rows = numbered(docs, row)
+    places = repeated_runs(rows, row, doc_id, text).groupBy(F.col("row").alias(row)).agg(
         F.collect_set(F.struct("first", "last")).alias(cuts)
     )
-    joined = docs.join(places, F.col(doc_id) == F.col(cut_doc), "left").drop(cut_doc)
+    joined = rows.join(places, row, "left").drop(row)
     columns = docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

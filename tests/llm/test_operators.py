@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kelvin.llm import chat, components, language, near, pieces, quality, sharding, spans, tiling, topk
 
 WORDS = [a + b for a in "ba be bi bo bu da de di do du".split() for b in "lan ler mis nor pat quel rav sot tin vor".split()]
@@ -104,6 +105,28 @@ def test_repeated_passages_stay_once(spark):
     assert spans.remove_repeats(empty_docs(spark)).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    rng = random.Random(12)
+    copied, short, long = prose(rng, 60), prose(rng, 50), prose(rng, 300)
+    rows = [(1, copied), (1, copied), (2, short), (2, long + " " + short), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r["doc_id"], r["text"]) for r in spans.remove_repeats(docs).collect()]
+    assert sorted(t for i, t in got if i == 1) == ["", copied]
+    assert (None, "") in got
+    # Whichever of the two comes first, all that they hold is there once.
+    kept = " ".join(t for i, t in got if i == 2)
+    assert all(kept.count(s) == 1 for s in {*long.split(". ")[:-1], *short.split(". ")[:-1]})
+
+
+def test_one_of_similar_rows_that_share_an_id(spark):
+    rng = random.Random(13)
+    copied, other, unlike = (prose(rng, 60) for _ in range(3))
+    rows = [(5, copied), (5, copied), (3, other), (4, other), (4, unlike)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(3, other), (4, unlike), (5, copied)]
+
+
 def test_sentences_join_back_to_the_text():
     text = " One. two!  Three\n\nFour five Six? 7 \n"
     bounds = spans.sentence_bounds(text)
