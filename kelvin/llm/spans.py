@@ -25,9 +25,22 @@ from kelvin.llm.scratch import numbered, unused_name
 #: A run is complete with this many sentences and words, or with this many words alone.
 MIN_SENTENCES, MIN_WORDS, ENOUGH_WORDS = 3, 12, 40
 
-# A sentence ends after its closing marks, at a line feed, or where a capital follows
-# a word without any mark: there text was pasted into the middle of another sentence.
-SENTENCE_START = re.compile(r"(?<=[.!?…。！？]) +(?=\S)|\n+|(?<=[^\W\d_A-Z]) (?=[A-ZÀ-ÖØ-Þ])")
+# Chinese and Japanese characters count as a word each. Thai, Lao, Tibetan, Burmese and
+# Khmer don't part words either; theirs have about five characters.
+IDEOGRAMS = "\u3041-\u3096\u30a1-\u30fa\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+JOINED = "\u0e01-\u0eff\u0f40-\u0fbc\u1000-\u1049\u1780-\u17d3"
+UNSPACED = re.compile(f"[{IDEOGRAMS}{JOINED}]")
+UNSPACED_WORD = re.compile(f"[{IDEOGRAMS}]|[{JOINED}]{{1,5}}|[^\\W{IDEOGRAMS}{JOINED}]+")
+
+# A sentence ends after its closing marks, which some scripts follow with no space, at a
+# line feed, or where a capital follows a space: there text may have been pasted into
+# the middle of another sentence.
+CAPITALS = "".join(c for c in map(chr, range(0x10000)) if c.isupper())
+FULL_STOPS, CLOSING = "。！？｡\u104b\u17d4\u0f0d", "。！？｡」』”’）)】》\u104b\u17d4\u0f0d"
+SENTENCE_START = re.compile(
+    rf"\n+| +(?=[{CAPITALS}])|(?<=[.!?…]) +(?=\S)"
+    rf"|(?<=[{FULL_STOPS}]) *(?=[^\s{CLOSING}])|(?<=[{FULL_STOPS}][」』”’）)】》]) *(?=[^\s{CLOSING}])"
+)
 
 # Odd, so it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -45,6 +58,12 @@ def sentence_bounds(text: str) -> np.ndarray:
     return np.unique(np.array([0, *inner, len(text)]))
 
 
+def _count_words(sentence: str, words: list[str]) -> int:
+    if sentence.isascii() or not UNSPACED.search(sentence):
+        return len(words)
+    return len(UNSPACED_WORD.findall(sentence))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.multiply.accumulate(np.array([1, *[base] * count], np.uint64))
@@ -56,8 +75,9 @@ def sentence_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     if not text:
         return none.astype(np.uint64), none, none
     bounds = sentence_bounds(text).tolist()
-    words = [text[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
-    lengths = np.array([len(w) for w in words])
+    sentences = [text[a:b] for a, b in zip(bounds, bounds[1:])]
+    words = [s.lower().split() for s in sentences]
+    lengths = np.array([_count_words(s, w) for s, w in zip(sentences, words, strict=True)])
     total = np.concatenate([[0], np.cumsum(lengths)])
     n, at = len(words), np.arange(len(words))
     # The earliest end that completes a run from each start, and the latest start for each end.

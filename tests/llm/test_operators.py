@@ -127,6 +127,28 @@ def test_one_of_similar_rows_that_share_an_id(spark):
     assert sorted(map(tuple, kept.collect())) == [(3, other), (4, unlike), (5, copied)]
 
 
+@pytest.mark.parametrize("before", [",", " |", " 7", " USA", ' "so"'])
+def test_passages_pasted_after_any_character(spark, before):
+    rng = random.Random(14)
+    # One sentence of over 50 words, which no shorter run of its own can stand for.
+    passage = " ".join(rng.choices(WORDS, k=55)).capitalize() + "."
+    texts = [f"{prose(rng, 30)[:-1]}{before} {passage} {prose(rng, 30)}" for _ in range(3)]
+    got = spans.remove_repeats(docs_of(spark, texts)).collect()
+    assert [r["doc_id"] for r in got if passage in r["text"]] == [0]
+
+
+def test_passages_without_spaces_between_words(spark):
+    rng = random.Random(15)
+
+    def text(sentences: int) -> str:
+        return "".join("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(rng.randint(6, 15))) + "。" for _ in range(sentences))
+
+    passage = text(5)
+    texts = [text(4) + passage + text(4) for _ in range(3)]
+    got = {r["doc_id"]: r["text"] for r in spans.remove_repeats(docs_of(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1].replace(passage, ""), 2: texts[2].replace(passage, "")}
+
+
 def test_sentences_join_back_to_the_text():
     text = " One. two!  Three\n\nFour five Six? 7 \n"
     bounds = spans.sentence_bounds(text)
