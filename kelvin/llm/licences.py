@@ -4,19 +4,21 @@ Word n-grams of a paragraph, hashed into a sparse vector, go through a logistic
 regression with one class for each licence family and one for everything else. It is
 trained on variations of the template sentences below and on paragraphs of the
 collection itself. A prediction counts only if the paragraph also shares enough n-grams
-with a template of that family.
+with a template of that family. Statements that are wrapped, or stand in comments of
+source code, are put together from their lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.llm.words import WordHashes, shingles, split_words
+from kelvin.llm.words import WordHashes, shingles
 
 UNKNOWN = "unknown"
 
@@ -59,13 +61,122 @@ NGRAM_WORDS, FEATURES = 3, 1 << 14
 MAX_OTHER_PARAGRAPHS, VARIATIONS = 1500, 60
 #: A prediction needs this probability, and this share of a template's n-grams.
 MIN_PROBABILITY, MIN_TEMPLATE_SHARE = 0.5, 0.5
-_MARKS = b".,;:!?()[]{}\"'*<>"
+#: Lines are put together up to this many words, about three times the longest template.
+MAX_JOINED_WORDS = 80
+#: Punctuation and comment marks, which don't count at either end of a word.
+_MARKS = b".,;:!?()[]{}\"'*<>#/%-=|"
+
+
+class BareWordHashes(WordHashes):
+    """Word hashes without marks at either end; 0 for what is nothing but marks."""
+
+    def __missing__(self, word: bytes) -> int:
+        value, bare = super().__missing__(word), word.strip(_MARKS)
+        if bare != word:
+            self[word] = value = self[bare] if bare else 0
+        return value
 
 
 def _words(paragraph: str) -> np.ndarray:
-    hashes = WordHashes()
-    words = [w.strip(_MARKS) for w in split_words(paragraph)]
-    return np.array([hashes[w] for w in words if w], np.uint64)
+    words = BareWordHashes().of(paragraph)
+    return words[words != 0]
+
+
+class Judge:
+    """Tells whether words declare a licence, by class weights and templates."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+        # A template of fewer words than an n-gram is one n-gram of its own length.
+        self.templates = [[self._grams(_words(t)) for t in TEMPLATES[f]] for f in TEMPLATES]
+        every = [t for family in self.templates for t in family]
+        self.known = {n: np.unique(np.concatenate([g for m, g in every if m == n])) for n in {n for n, _ in every}}
+
+    @staticmethod
+    def _grams(words: np.ndarray) -> tuple[int, np.ndarray]:
+        n = min(NGRAM_WORDS, len(words))
+        return n, np.unique(shingles(words, n))
+
+    def touched(self, words: np.ndarray) -> np.ndarray:
+        """Which words lie in an n-gram of any template; no statement is without one."""
+        out = np.zeros(len(words), bool)
+        for n, known in self.known.items():
+            if len(words) >= n:
+                grams = shingles(words, n)
+                at = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
+                for i in range(n):
+                    out[at + i] = True
+        return out
+
+    def template_share(self, words: np.ndarray, family: int) -> float:
+        """The largest share of a template's n-grams, of one family, that the words hold."""
+        return max(
+            float(np.isin(grams, shingles(words, n)).mean()) if len(words) >= n else 0.0 for n, grams in self.templates[family - 1]
+        )
+
+    def __call__(self, words: np.ndarray) -> tuple[float, float, int] | None:
+        """Template share, probability and family of a statement; None if the words are none."""
+        places = features(words)
+        if not len(places):
+            return None
+        shares = _shares(self.weights[places].sum(axis=0) / np.sqrt(len(places)) + self.weights[-1])
+        best = int(shares.argmax())
+        if not best or shares[best] < MIN_PROBABILITY:
+            return None
+        share = self.template_share(words, best)
+        return (share, float(shares[best]), best) if share >= MIN_TEMPLATE_SHARE else None
+
+
+def _joined(lines: list[np.ndarray], touched: list[bool], start: int, end: int, judge: Judge) -> list[tuple]:
+    """Statements over several of the lines from ``start`` to ``end``: first line, line after the last, verdict."""
+    if sum(touched[start:end]) < 2:
+        return []
+    whole = np.concatenate(lines[start:end])
+    if all(judge.template_share(whole, f) < MIN_TEMPLATE_SHARE for f in range(1, len(FAMILIES))):
+        return []
+    held = []
+    for i in (i for i in range(start, end) if touched[i]):
+        size = len(lines[i])
+        for j in range(i + 1, end):
+            size += len(lines[j])
+            if size > MAX_JOINED_WORDS:
+                break
+            verdict = judge(np.concatenate(lines[i : j + 1])) if touched[j] else None
+            if verdict:
+                held.append((i, j + 1, verdict))
+    # Those with the most of a template in the fewest lines come first; the others must not overlap them.
+    free, found = np.ones(end - start, bool), []
+    for i, j, verdict in sorted(held, key=lambda h: (-h[2][0], h[1] - h[0], h[0])):
+        if free[i - start : j - start].all():
+            free[i - start : j - start] = False
+            found.append((i, j, verdict))
+    return sorted(found)
+
+
+def statements(text: str | None, hashes: WordHashes, judge: Judge) -> list[tuple]:
+    """First line, line after the last, and verdict of every statement in a text, in order.
+
+    A line that is a statement by itself is one. The lines between such lines and
+    empty ones, which may hold comment marks, are put together.
+    """
+    split = [line.split() for line in (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")]
+    sizes = [len(line) for line in split]
+    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, sum(sizes))
+    line = np.repeat(np.arange(len(split)), sizes)[words != 0]
+    words = words[words != 0]
+    hit = judge.touched(words)
+    if not hit.any():
+        return []
+    lines = np.split(words, np.searchsorted(line, np.arange(1, len(split))))
+    touched = (np.bincount(line[hit], minlength=len(split)) > 0).tolist()
+    found, start = [], 0
+    for i, held in enumerate([*lines, words[:0]]):
+        alone = judge(held) if len(held) and touched[i] else None
+        if alone or not len(held):
+            found += _joined(lines, touched, start, i, judge)
+            found += [(i, i + 1, alone)] if alone else []
+            start = i + 1
+    return found
 
 
 def features(words: np.ndarray) -> np.ndarray:
@@ -124,11 +235,13 @@ def _shares(scores: np.ndarray) -> np.ndarray:
 
 
 def licence_statements(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every paragraph that declares a known licence.
+    """Every statement that declares a known licence.
 
-    Returns doc_id, paragraph (from 0), family, probability, template_share and statement.
+    Returns doc_id, paragraph (the line at which it begins, from 0), family,
+    probability, template_share and statement (its whole lines).
 
-    Paragraphs end at line feeds. Null and empty texts declare nothing; repeated
+    A statement may be wrapped over lines, with comment marks, but not go on after
+    an empty one. Null and empty texts declare nothing; repeated
     rows are reported each time; an empty table gives an empty one; other columns
     are ignored.
     """
@@ -140,27 +253,16 @@ def licence_statements(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     others = lines.where(wanted & plain).select("statement").limit(MAX_OTHER_PARAGRAPHS)
     weights = train_licences(sorted(r["statement"] for r in others.collect())).astype(np.float32)
     model = docs.sparkSession.sparkContext.broadcast(weights)
-    templates = [[np.unique(shingles(_words(t), NGRAM_WORDS)) for t in TEMPLATES[f]] for f in TEMPLATES]
-    # Words without which no template can match by its share: the only paragraphs worth a full look hold one.
-    telling = {w.strip(_MARKS) for family in TEMPLATES.values() for t in family for w in split_words(t)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, judge = BareWordHashes(), Judge(model.value)
         for batch in batches:
             found = []
-            for doc, whole in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for number, statement in enumerate((whole or "").split("\n")):
-                    held = [w for w in (x.strip(_MARKS) for x in split_words(statement)) if w in telling]
-                    if len(held) < 2:
-                        continue
-                    words = _words(statement)
-                    places = features(words)
-                    shares = _shares(model.value[places].sum(axis=0) / np.sqrt(len(places)) + model.value[-1])
-                    best = int(shares.argmax())
-                    if best and shares[best] >= MIN_PROBABILITY:
-                        grams = shingles(words, NGRAM_WORDS)
-                        share = max(float(np.isin(t, grams).mean()) for t in templates[best - 1])
-                        if share >= MIN_TEMPLATE_SHARE:
-                            found.append((doc, number, FAMILIES[best], float(shares[best]), share, statement))
+            for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                text = text.as_py()
+                for first, end, (share, probability, family) in statements(text, hashes, judge):
+                    statement = "\n".join(text.split("\n")[first:end])
+                    found.append((doc.as_py(), first, FAMILIES[family], probability, share, statement))
             columns = list(zip(*found, strict=True)) or [()] * 6
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays(

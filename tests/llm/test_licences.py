@@ -15,3 +15,21 @@ def test_statements_are_found_and_mentions_are_not(spark):
     found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licence_statements(docs).collect())
     assert found == [(0, 1, "MIT"), (1, 0, "Apache"), (6, 1, "GPL")]
     assert licence_statements(docs.where("false")).count() == 0
+
+
+def test_wrapped_and_commented_statements_are_found(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:"""
+    texts = [
+        gpl, "/*\n * " + bsd.replace("\n", "\n * ") + "\n */\nint main;", "A tool.\n\n# " + gpl.replace("\n", "\n# "),
+        "# SPDX-License-Identifier: GPL-3.0-or-later\nimport os", "// SPDX-License-Identifier: MIT",
+        "/* SPDX-License-Identifier: MIT */ int x;", gpl.replace("\n", "\n\n"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licence_statements(docs).collect())
+    assert found == [(0, 0, "GPL"), (1, 1, "BSD"), (2, 2, "GPL"), (3, 0, "GPL"), (4, 0, "MIT"), (5, 0, "MIT")]
