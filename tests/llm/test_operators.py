@@ -149,6 +149,19 @@ def test_passages_without_spaces_between_words(spark):
     assert got == {0: texts[0], 1: texts[1].replace(passage, ""), 2: texts[2].replace(passage, "")}
 
 
+def test_corpus_stages_keep_clean_rows_without_an_id(spark, tmp_path):
+    rng = random.Random(16)
+    clean, copied, item = (prose(rng, 60) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, clean), (None, copied), (7, copied), (None, item), (8, prose(rng, 9) + " " + item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} >= {(None, clean), (7, copied)}
+    assert (None, copied) not in {tuple(r) for r in kept.collect()}
+    left = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {(None, clean), (7, copied)}
+
+
 def test_sentences_join_back_to_the_text():
     text = " One. two!  Three\n\nFour five Six? 7 \n"
     bounds = spans.sentence_bounds(text)
