@@ -113,6 +113,10 @@ def rising_alert_job(spark: SparkSession, tables_dir: str, timer_ms: int = A.TIM
     return A.rising_alert(_readings(spark, tables_dir), timer_ms)
 
 
+def rising_alert_as_written_job(spark: SparkSession, tables_dir: str, timer_ms: int = A.TIMER_MS) -> DataFrame:
+    return A.rising_alert_as_written(_readings(spark, tables_dir), timer_ms)
+
+
 def rising_alert_sql(timer_ms: int = A.TIMER_MS) -> str:
     """A row-by-row model of the timer machine as a recursive query, one step per reading."""
     return f"""

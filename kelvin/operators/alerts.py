@@ -10,23 +10,31 @@ running count of falls (a parallel scan, ``kelvin.operators.keyed``), and each
 (sensor, segment) is folded on its own: a sensor with a huge share of the
 readings is spread over many tasks, and no task holds more than one segment
 at a time.
+
+``rising_alert_as_written`` keeps two defects of the sample job: a sensor's first
+reading is compared with 0.0, and a fall leaves the timer running. There a fall
+no longer ends a segment; a reading does whose event time has reached every due
+time that earlier readings can have set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvin.operators.keyed import KEY, jump_condition, with_previous
 from kelvin.operators.readings import freezing_message
 from kelvin.plans.segmented import (
+    BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
     Buckets,
     carry_from_earlier_buckets,
     earlier_buckets,
-    keyed_segments,
+    in_bucket,
     plan_buckets,
     running_in_bucket,
 )
@@ -48,28 +56,75 @@ def _steps(readings: DataFrame, initial: float | None, rows_per_bucket: int, buc
     base = readings.where(F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()).select(
         "seq", "sensor_id", "ts_ms", "temperature"
     )
-    prev = with_previous(base, rows_per_bucket=rows_per_bucket, buckets=buckets)
+    prev = with_previous(base, rows_per_bucket=rows_per_bucket, buckets=buckets, keep_bucket=True)
     p = F.col("previous")
     if initial is not None:
         p = F.coalesce(p, F.lit(float(initial)))
     t = F.col("temperature")
     comparable = p.isNotNull() & ~F.isnan(p) & ~F.isnan(t)
     return prev.select(
-        "seq", "sensor_id", "ts_ms",
+        "seq", "sensor_id", "ts_ms", BUCKET,
         (comparable & (t > p)).alias("rise"),
         (comparable & (t < p)).alias("fall"),
+        (p == 0).alias("from_zero"),
     )
 
 
-def _segments(steps: DataFrame, rows_per_bucket: int, buckets: Buckets) -> DataFrame:
+def _segments(steps: DataFrame) -> DataFrame:
     """Add ``segment``: the number of falls before the row (a fall closes its segment)."""
-    seg = keyed_segments(steps, KEY, "seq", rows_per_bucket, dedup=False, buckets=buckets)
     falls = F.col("fall").cast("long")
+    numbered = _counted(steps, falls)
+    return numbered.select("seq", "sensor_id", "ts_ms", "rise", "fall", (F.col("_count") - falls).alias("segment"))
+
+
+def _counted(rows: DataFrame, value: Column) -> DataFrame:
+    """Add ``_count``: the sum of ``value`` over the sensor's rows up to this one; ``rows`` are bucketed."""
+    joined = carry_from_earlier_buckets(
+        rows, KEY, {"_sum": F.sum(value)}, {"_c_sum": F.sum("_sum").over(earlier_buckets(KEY))}
+    )
+    return joined.withColumn(
+        "_count", F.coalesce(F.col("_c_sum"), F.lit(0)) + F.sum(value).over(running_in_bucket(KEY, "seq"))
+    ).drop("_c_sum")
+
+
+def _segments_between_timers(steps: DataFrame, timer_ms: int) -> DataFrame:
+    """Add ``segment``: how many rows up to this one came when no timer can have been left running."""
     joined = carry_from_earlier_buckets(
-        seg, KEY, {"_falls": F.sum(falls)}, {"_c_falls": F.sum("_falls").over(earlier_buckets(KEY))}
+        steps, KEY, {"_max": F.max("ts_ms")}, {"_c_max": F.max("_max").over(earlier_buckets(KEY))}
+    )
+    earlier = F.greatest("_c_max", F.max("ts_ms").over(in_bucket(KEY, "seq").rowsBetween(Window.unboundedPreceding, -1)))
+    idle = F.coalesce(F.col("ts_ms") - F.lit(timer_ms) >= earlier, F.lit(False)).cast("long")
+    return _counted(joined.withColumn("_idle", idle), F.col("_idle")).select(
+        "seq", "sensor_id", "ts_ms", "rise", (F.col("fall") | F.col("from_zero")).alias("fall"), F.col("_count").alias("segment")
     )
-    upto = F.coalesce(F.col("_c_falls"), F.lit(0)) + F.sum(falls).over(running_in_bucket(KEY, "seq"))
-    return joined.select("seq", "sensor_id", "ts_ms", "rise", "fall", (upto - falls).alias("segment"))
+
+
+def _fold_running_timers(timer_ms: int):
+    """As ``_fold_segments``, for timers that a fall leaves running."""
+
+    def fold(batches):
+        key, flag, due = None, False, set()
+        for pdf in batches:
+            fired = []
+            columns = (pdf[c].tolist() for c in ("sensor_id", "segment", "ts_ms", "rise", "fall"))
+            for sensor, segment, ts, rise, fall in zip(*columns, strict=True):
+                if key != (sensor, segment):
+                    fired += [(key[0], d) for d in due]
+                    key, flag, due = (sensor, segment), False, set()
+                if due and min(due) <= ts:
+                    fired += [(sensor, d) for d in due if d <= ts]
+                    due, flag = {d for d in due if d > ts}, False
+                if rise and not flag:
+                    due.add(ts + timer_ms)
+                    flag = True
+                elif fall:
+                    flag = False
+            if fired:
+                yield pd.DataFrame(fired, columns=["sensor_id", "due_ms"])
+        if due:
+            yield pd.DataFrame([(key[0], d) for d in due], columns=["sensor_id", "due_ms"])
+
+    return fold
 
 
 def _fold_segments(timer_ms: int):
@@ -123,13 +178,32 @@ def rising_alert(
     the previous value, unless ``initial`` gives it one to compare with.
     """
     buckets = buckets or plan_buckets(readings, "seq", rows_per_bucket)
-    segs = _segments(_steps(readings, initial, rows_per_bucket, buckets), rows_per_bucket, buckets)
+    return _fired(_segments(_steps(readings, initial, rows_per_bucket, buckets)), _fold_segments(timer_ms))
+
+
+def rising_alert_as_written(
+    readings: DataFrame, timer_ms: int = TIMER_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """sensor_id, due_ms, message for every timer of the sample job, on event time ``ts_ms``.
+
+    Per row in seq order: due timers fire and clear the sensor's flag; then a rise
+    sets the flag and a timer unless the flag is set, while a fall, or a previous
+    value of 0, clears the flag and leaves the timers running. A sensor's first
+    reading is compared with 0.0. Timers left at end of input fire.
+    """
+    buckets = plan_buckets(readings, "seq", rows_per_bucket)
+    segments = _segments_between_timers(_steps(readings, 0.0, rows_per_bucket, buckets), timer_ms)
+    return _fired(segments, _fold_running_timers(timer_ms))
+
+
+def _fired(segments: DataFrame, fold: Callable) -> DataFrame:
+    """Fold each segment on its own and describe the timers that fired."""
     keys = ["sensor_id", "segment"]
     fired = (
-        segs.repartition(*keys)
+        segments.repartition(*keys)
         .sortWithinPartitions(*keys, "seq")
         .select("sensor_id", "segment", "ts_ms", "rise", "fall")
-        .mapInPandas(_fold_segments(timer_ms), schema=FIRED_SCHEMA)
+        .mapInPandas(fold, schema=FIRED_SCHEMA)
     )
     return fired.select("sensor_id", "due_ms", rising_message(F.col("sensor_id")).alias("message"))
 

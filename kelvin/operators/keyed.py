@@ -41,17 +41,19 @@ def rolling_sum(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
         _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature"),
         KEY, "seq", rows_per_bucket,
     )
-    summaries = {"_sum": F.sum("temperature"), "_first_ts": F.min_by("ts_ms", "seq")}
+    summaries = {"_sum": F.sum("temperature"), "_first_ts": F.min_by("ts_ms", "seq"), "_first_seq": F.min("seq")}
     carries = {
         "_c_sum": F.sum("_sum").over(earlier_buckets(KEY)),
         "_c_first_ts": F.first("_first_ts").over(first_bucket(KEY)),
+        "_c_first_seq": F.first("_first_seq").over(first_bucket(KEY)),
     }
     joined = carry_from_earlier_buckets(seg, KEY, summaries, carries)
     total = F.coalesce("_c_sum", F.lit(0.0)) + F.sum("temperature").over(running_in_bucket(KEY, "seq"))
     return joined.select(
         "seq",
         "sensor_id",
-        F.col("_c_first_ts").alias("ts_ms"),
+        # The first reading's own ts_ms, so that both sides of the join read the same columns.
+        F.when(F.col("seq") == F.col("_c_first_seq"), F.col("ts_ms")).otherwise(F.col("_c_first_ts")).alias("ts_ms"),
         total.alias("running_temperature"),
     )
 
@@ -64,7 +66,7 @@ def rolling_reduce(
         _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature"),
         KEY, "seq", rows_per_bucket,
     )
-    summaries = {"_rows": F.count(F.lit(1)), "_first_ts": F.min_by("ts_ms", "seq")}
+    summaries = {"_rows": F.count("temperature"), "_first_ts": F.min_by("ts_ms", "seq")}
     carries = {
         "_c_rows": F.sum("_rows").over(earlier_buckets(KEY)),
         "_c_first_ts": F.first("_first_ts").over(first_bucket(KEY)),
@@ -89,20 +91,24 @@ def with_previous(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup: bool = True,
     buckets: Buckets | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
-    """Add ``previous``: the key's preceding ``value`` in order (null for its first row)."""
+    """Add ``previous``: the key's preceding ``value`` in order (null for its first row).
+
+    With ``keep_bucket`` the rows keep their bucket column, by which they stay
+    partitioned, so that further scans need no exchange.
+    """
     seg = keyed_segments(readings, keys, order_col, rows_per_bucket, dedup=dedup, buckets=buckets)
+    # The last row is kept whole, so that both sides of the join read the same columns.
+    last = F.max_by(F.struct(*[c for c in readings.columns if c not in keys]), order_col)
     joined = carry_from_earlier_buckets(
-        seg,
-        keys,
-        {"_last": F.max_by(value, order_col)},
-        {"_c_last": F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET))},
+        seg, keys, {"_last": last}, {"_c_last": F.lag(f"_last.{value}").over(Window.partitionBy(*keys).orderBy(BUCKET))}
     )
     prev_in = F.lag(value).over(in_bucket(keys, order_col))
     first_in = F.row_number().over(in_bucket(keys, order_col)) == 1
     return joined.withColumn(
         "previous", F.when(first_in, F.col("_c_last")).otherwise(prev_in)
-    ).drop("_c_last", "_bucket")
+    ).drop("_c_last", *([] if keep_bucket else [BUCKET]))
 
 
 def jump_condition(previous: Column, current: Column, threshold: float) -> Column:

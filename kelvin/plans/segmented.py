@@ -18,6 +18,7 @@ global carry (no key) holds one row per bucket, a number the planner bounds.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,33 +30,52 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 BUCKET = "_bucket"
 
 
+# Size of the sketch that finds the limits; its rank error is a few 100,000ths of all rows.
+SKETCH_SIZE = 65_535
+# Up to this many limits are compared one by one in generated code, more by bisection.
+COMPARED_ONE_BY_ONE = 16
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of the order column: ``(order - low) div width``."""
+    """Ranges of the order column that hold about as many rows each; ``limits`` start all but the first."""
 
     order_col: str
-    low: int
-    width: int
-    count: int
+    limits: tuple[int, ...] = ()
+
+    @property
+    def count(self) -> int:
+        return len(self.limits) + 1
 
     def column(self) -> Column:
-        return F.expr(f"(`{self.order_col}` - {self.low}L) div {self.width}L").cast("long")
+        """The row's bucket, from 0: how many limits are at or below its order value. Never null."""
+        value = F.col(self.order_col)
+        if len(self.limits) <= COMPARED_ONE_BY_ONE:
+            passed = [(value >= F.lit(limit)).cast("long") for limit in self.limits]
+            return F.coalesce(reduce(Column.__add__, passed, F.lit(0).cast("long")), F.lit(0).cast("long"))
+        limits = F.split(F.lit(",".join(map(str, self.limits))), ",").cast("array<bigint>")
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(self.limits).bit_length()))])
+        found = F.reduce(
+            steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) <= value, at + step).otherwise(at)
+        )
+        return F.coalesce(found.cast("long"), F.lit(0).cast("long"))
 
 
 def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
-    """Choose bucket ranges from the order column's minimum, maximum and count.
+    """Choose bucket limits so that each bucket holds about ``rows_per_bucket`` rows.
 
-    One small aggregate over a single column; the Parquet scan reads nothing else.
+    The limits are quantiles of the order column, so gaps and outliers in it don't
+    matter. Rows that share an order value share a bucket. The aggregates read that
+    column alone.
     """
-    row = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
-    ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n:
-        return Buckets(order_col, 0, 1, 1)
-    count = max(1, -(-n // max(1, rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // count))
-    return Buckets(order_col, lo, width, -(-(hi - lo + 1) // width))
+    rows = df.agg(F.count(order_col)).first()[0]
+    count = -(-rows // max(1, rows_per_bucket))
+    if count <= 1:
+        return Buckets(order_col)
+    ranks = ", ".join(f"{i / count}D" for i in range(1, count))
+    sketch = f"kll_sketch_agg_bigint(`{order_col}`, {SKETCH_SIZE})"
+    limits = df.agg(F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))")).first()[0]
+    return Buckets(order_col, tuple(sorted(set(limits))))
 
 
 def exclusive_prefix_max(
@@ -111,10 +131,14 @@ def keyed_segments(
 ) -> DataFrame:
     """Hash-partition rows by (keys, bucket of order_col), one exchange for everything after.
 
+    Rows without a key or order value take no part.
     With ``dedup``, rows sharing an order value (exact copies) are cut to one.
     ``buckets`` planned once for an input serve any filtered part of it.
     """
     buckets = buckets or plan_buckets(df, order_col, rows_per_bucket)
+    # Filtered here, since the join with the carries would filter only one of its sides early.
+    for name in (*keys, order_col):
+        df = df.where(F.col(name).isNotNull())
     seg = df.withColumn(BUCKET, buckets.column()).repartition(*keys, BUCKET)
     if dedup:
         w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
@@ -134,10 +158,13 @@ def carry_from_earlier_buckets(
 
     ``summaries`` are aggregates per (key, bucket); ``carries`` are window
     expressions over them, written with ``earlier_buckets`` or ``first_bucket``.
+    If the summaries and the
+    caller's result need the same columns of ``seg``, Spark reads and shuffles the
+    rows once for both.
     """
     summary = seg.groupBy(*keys, BUCKET).agg(*[c.alias(n) for n, c in summaries.items()])
     carry = summary.select(*keys, BUCKET, *[c.alias(n) for n, c in carries.items()])
-    return seg.join(carry, [*keys, BUCKET], "left")
+    return seg.join(carry, [*keys, BUCKET])
 
 
 def earlier_buckets(keys: list[str]) -> Window:

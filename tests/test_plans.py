@@ -8,6 +8,10 @@ import pytest
 from kelvin.jobs import keyed_jobs as kj
 from kelvin.jobs import readings_jobs as rj
 from kelvin.jobs import time_jobs as tj
+from kelvin.operators import keyed as K
+from kelvin.operators import lateness as L
+from kelvin.plans.segmented import plan_buckets
+from kelvin.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -28,7 +32,7 @@ def test_per_sensor_folds_have_no_single_partition(spark, small_dir, job):
 
 
 def test_watermark_gathers_only_bucket_summaries(spark, small_dir):
-    plan = plan_text(tj.lateness_bounded_job(spark, small_dir))
+    plan = plan_text(L.lateness_bounded(read_table(spark, small_dir, "readings"), rows_per_bucket=500))
     # The only single-partition exchange carries one row per seq bucket, after an aggregate.
     parts = plan.split("Exchange SinglePartition")
     assert len(parts) == 2
@@ -78,3 +82,22 @@ def test_building_a_parse_starts_no_job(spark, small_dir):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1000])
+@pytest.mark.parametrize("fold", [K.rolling_sum, K.rolling_reduce, K.jump_alert])
+def test_per_sensor_folds_read_and_shuffle_the_rows_once(spark, small_dir, fold, rows_per_bucket):
+    df = fold(read_table(spark, small_dir, "readings"), rows_per_bucket=rows_per_bucket)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert final.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("rows_per_bucket", [5000, 500])
+def test_buckets_are_even_beside_outliers_and_gaps(spark, rows_per_bucket):
+    rows = spark.range(20_000).union(spark.range(10**12, 10**12 + 20_000)).union(spark.range(10**18, 10**18 + 1)).toDF("seq")
+    buckets = plan_buckets(rows, "seq", rows_per_bucket)
+    counts = [r["count"] for r in rows.groupBy(buckets.column().alias("bucket")).count().collect()]
+    assert sum(counts) == 40_001 and len(counts) == buckets.count
+    assert max(counts) < 2 * rows_per_bucket

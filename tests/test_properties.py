@@ -74,6 +74,21 @@ def model_rising(rows, timer):
     return sorted(fired)
 
 
+def model_rising_as_written(rows, timer):
+    state, fired = {}, []
+    for _seq, sid, ts, t in sorted(set(rows), key=lambda r: r[0]):
+        prev, flag, due = state.get(sid, (0.0, False, set()))
+        if any(d <= ts for d in due):
+            fired += [(sid, d) for d in due if d <= ts]
+            due, flag = {d for d in due if d > ts}, False
+        if t > prev and not flag:
+            due, flag = due | {ts + timer}, True
+        elif t < prev or prev == 0:
+            flag = False
+        state[sid] = (t, flag, due)
+    return sorted(fired + [(sid, d) for sid, (_p, _f, due) in state.items() for d in due])
+
+
 def model_watermark(rows, delay):
     seen, out = None, {}
     for seq, _sid, ts, _t in sorted(set(rows), key=lambda r: r[0]):
@@ -102,6 +117,9 @@ def test_folds_match_model(spark, rows, bucket):
     fired = sorted((r["sensor_id"], r["due_ms"]) for r in A.rising_alert(df, 5, rows_per_bucket=bucket).collect())
     assert fired == model_rising(data, 5)
 
+    fired = sorted((r["sensor_id"], r["due_ms"]) for r in A.rising_alert_as_written(df, 5, rows_per_bucket=bucket).collect())
+    assert fired == model_rising_as_written(data, 5)
+
     audit = {r["seq"]: (r["watermark_ms"], r["is_late"])
              for r in L.lateness_audit(df, 2, rows_per_bucket=bucket).collect()}
     assert audit == model_watermark(data, 2)
