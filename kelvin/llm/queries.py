@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import language, licences, near, pieces, quality, sharding, spans, tiling, topk
+from kelvin.llm import language, licences, near, pieces, quality, resampling, sharding, spans, tiling, topk, whitening
 
 
 #: Texts on which the rebuilt tokenizer must agree with the SentencePiece library before it runs.
@@ -78,3 +78,13 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of the documents that declares a known licence."""
     return licences.licence_statements(_table(spark, tables_dir, "documents"))
+
+
+def whitened_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, and among them the twentieth part drawn for being like the benchmark's texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=5)
