@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from kelvin.llm.components import connected_components
 from kelvin.llm.scratch import written
 from kelvin.llm.words import WordHashes, mix, shingles, text_slices
+from kelvin.llm.workers import returning_memory
 
 #: Sets, and n-grams of all its sets, in one block of a large group; a task holds two blocks.
 BLOCK_SETS, BLOCK_NGRAMS = 2000, 2_000_000
@@ -249,7 +250,7 @@ def common_ngrams(rows: DataFrame, words_per_ngram: int) -> np.ndarray:
     They only decide how documents are grouped. One more or less changes the
     size of groups, never a link.
     """
-    counted = rows.select("text").mapInArrow(_repeated_ngrams(words_per_ngram), "ngram long, docs long").groupBy("ngram")
+    counted = rows.select("text").mapInArrow(returning_memory(_repeated_ngrams(words_per_ngram)), "ngram long, docs long").groupBy("ngram")
     found = counted.agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON_DOCS).orderBy(F.desc("docs"), "ngram").limit(MAX_COMMON)
     return np.sort(found.select("ngram").toArrow().column("ngram").to_numpy().view(np.uint64))
 
@@ -343,7 +344,7 @@ def near_duplicates(
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(rows, words_per_ngram))
     signed = written(
         rows.mapInArrow(
-            _signatures(words_per_ngram, percent, common),
+            returning_memory(_signatures(words_per_ngram, percent, common)),
             "doc_id long, n_shingles long, set_sum long, set_xor long, parts array<long>, known array<long>",
         ),
         "ngram-parts",
@@ -370,7 +371,7 @@ def near_duplicates(
     links = (
         texts.repartition("cluster", "block", "other")
         .sortWithinPartitions("cluster", "block", "other")
-        .mapInArrow(_join_groups(words_per_ngram, percent), "a long, b long")
+        .mapInArrow(returning_memory(_join_groups(words_per_ngram, percent)), "a long, b long")
     )
     components = connected_components(links).withColumnRenamed("node", "first_id")
     found = firsts.join(components, "first_id", "left")

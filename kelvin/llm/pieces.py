@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as spm
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from kelvin.llm.words import text_slices
+from kelvin.llm.workers import returning_memory
+
 MARK = "▁"
+#: Text that a task takes at a time.
+TASK_BYTES = 4 << 20
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -151,7 +156,7 @@ def encode_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, TASK_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for part in _batches_of(texts, batch_chars):
                 ids = codec.encode(texts[part])
@@ -167,7 +172,7 @@ def encode_documents(
                 )
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>, n_tokens int, round_trip boolean")
+    return rows.mapInArrow(returning_memory(run), "doc_id long, ids array<int>, n_tokens int, round_trip boolean")
 
 
 def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:

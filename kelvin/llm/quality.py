@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kelvin.llm.scratch import written
+from kelvin.llm.workers import returning_memory
 
 #: Pieces are compressed apart, so that a long text can't become its own dictionary.
 PIECE_CHARS = 2048
@@ -132,7 +133,7 @@ def train_quality(
             )
 
     unseen = chosen.where("NOT for_dictionary").select("text", "label")
-    found = unseen.mapInArrow(measure, "difference double, density double, label int").toPandas()
+    found = unseen.mapInArrow(returning_memory(measure), "difference double, density double, label int").toPandas()
     if len(found):
         features = np.column_stack([found["difference"], found["density"], np.ones(len(found))])
         shares = found["label"].map(of_label) / found.groupby("label")["label"].transform("size")
@@ -154,4 +155,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
             scores = pa.array([model.score(t.as_py()) for t in batch.column(text)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*columns, "score"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(returning_memory(run), StructType([*docs.schema, StructField("score", DoubleType())]))

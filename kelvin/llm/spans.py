@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kelvin.llm.scratch import numbered, unused_name
+from kelvin.llm.words import text_slices
+from kelvin.llm.workers import returning_memory
 
 #: A run is complete with this many sentences and words, or with this many words alone.
 MIN_SENTENCES, MIN_WORDS, ENOUGH_WORDS = 3, 12, 40
+#: Text that a task takes at a time.
+TASK_BYTES = 8 << 20
 
 # Chinese and Japanese characters count as a word each. Thai, Lao, Tibetan, Burmese and
 # Khmer don't part words either; theirs have about five characters.
@@ -99,8 +103,8 @@ def sentence_runs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of each batch of documents; where a batch repeats a run, only its first place has yet to meet others."""
-    for batch in batches:
+    """Runs of each slice of documents; where a slice repeats a run, only its first place has yet to meet others."""
+    for batch in text_slices(batches, TASK_BYTES):
         found = [sentence_runs(t.as_py()) for t in batch.column("text")]
         if not found:
             continue
@@ -129,7 +133,7 @@ def repeated_runs(docs: DataFrame, row: str, doc_id: str = "doc_id", text: str =
     """
     runs = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(row).alias("row"), F.col(text).alias("text")
-    ).mapInArrow(_runs, SPAN_FIELDS)
+    ).mapInArrow(returning_memory(_runs), SPAN_FIELDS)
     # A known repeat sorts behind the real runs of its borrowed hash, so it can't displace a first place.
     order = Window.partitionBy("span").orderBy("repeated", F.asc_nulls_last("doc_id"), "row", "first")
     return runs.withColumn("place", F.row_number().over(order)).where("repeated OR place > 1").select("row", "first", "last")
@@ -163,7 +167,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     columns = docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, TASK_BYTES, text):
             texts, removed = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int32)
             for i, runs in enumerate(batch.column(cuts).to_pylist()):
                 if runs and texts[i]:
@@ -171,4 +175,4 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             kept = [pa.array(texts, pa.string()) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(removed)], names=[*columns, "removed_sentences"])
 
-    return joined.mapInArrow(clean, StructType([*docs.schema, StructField("removed_sentences", IntegerType())]))
+    return joined.mapInArrow(returning_memory(clean), StructType([*docs.schema, StructField("removed_sentences", IntegerType())]))

@@ -60,10 +60,10 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of their column ``text``; a longer text stays whole."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
         for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, end - start)
