@@ -255,47 +255,54 @@ def common_ngrams(rows: DataFrame, words_per_ngram: int) -> np.ndarray:
     return np.sort(found.select("ngram").toArrow().column("ngram").to_numpy().view(np.uint64))
 
 
-def _signatures(words_per_ngram: int, percent: int, common_table):
-    """Per document: size and hashes of its set, the parts it brings to the groups, and known group members.
+def _set_digests(words_per_ngram: int):
+    """Per document the size of its set and two hashes that tell whether sets are equal."""
 
-    Where documents of a batch share a part, only the one with the smallest id
-    brings it; the others name that document instead.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in text_slices(batches, TASK_BYTES):
+            found = np.empty((3, batch.num_rows), np.int64)
+            for i, text in enumerate(batch.column("text")):
+                ngrams = np.unique(shingles(hashes.of(text.as_py()), words_per_ngram))
+                hashed, turned = mix(ngrams), mix(~ngrams)
+                found[:, i] = (
+                    len(ngrams), hashed.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(turned, initial=np.uint64(0)).view(np.int64)
+                )
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, found)], names=["doc_id", "n_shingles", "set_sum", "set_xor"]
+            )
+
+    return run
+
+
+def _part_holders(words_per_ngram: int, percent: int, common_table):
+    """One row for each part of a document's set: the document, the part and, if known, another document that has it.
+
+    Where documents of a slice share a part, only the one with the smallest id is
+    left to find others; the rest name that document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, similarity, common = WordHashes(), Similarity(percent), common_table.value
         for batch in text_slices(batches, TASK_BYTES):
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            sizes, sums, xors, keys = [], [], [], []
-            for text in batch.column("text"):
-                ngrams = np.unique(shingles(hashes.of(text.as_py()), words_per_ngram))
-                sizes.append(len(ngrams))
-                sums.append(int(mix(ngrams).sum(dtype=np.uint64).view(np.int64)))
-                xors.append(int(np.bitwise_xor.reduce(mix(~ngrams), initial=np.uint64(0)).view(np.int64)))
-                keys.append(similarity.part_keys(ngrams, common) if len(ngrams) else ngrams)
-            counts = [len(k) for k in keys]
-            owner = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
-            flat = np.concatenate([np.empty(0, np.uint64), *keys])
+            sets = (np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text"))
+            keys = [similarity.part_keys(s, common) if len(s) else s for s in sets]
+            docs = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(k) for k in keys])
+            parts = np.concatenate([np.empty(0, np.uint64), *keys])
             del keys
-            order = np.lexsort((docs[owner], flat))
-            first = np.ones(len(flat), bool)
-            ordered = flat[order]
-            first[1:] = ordered[1:] != ordered[:-1]
-            del ordered
-            leader = np.empty(len(flat), np.int64)
-            leader[order] = docs[owner[order][first]][np.cumsum(first) - 1]
-            leads = np.zeros(len(flat), bool)
-            leads[order] = first
-            ends = np.cumsum(counts)[:-1]
-            brought = [k[m].view(np.int64) for k, m in zip(np.split(flat, ends), np.split(leads, ends), strict=True)] if counts else []
-            named = [np.unique(d[~m]) for d, m in zip(np.split(leader, ends), np.split(leads, ends), strict=True)] if counts else []
-            del order, first, owner, flat, leader, leads
+            order = np.lexsort((docs, parts))
+            docs, parts = docs[order], parts[order]
+            del order
+            first = np.ones(len(parts), bool)
+            first[1:] = parts[1:] != parts[:-1]
+            leaders = docs[first][np.cumsum(first) - 1]
+            named = np.unique(np.stack([docs[~first], leaders[~first]]), axis=1)
+            # A row that names its partner needs to meet nobody: any part will do, so they are spread.
+            spread = mix(named[0].astype(np.uint64) + mix(named[1].astype(np.uint64)))
+            partners = pa.array(np.concatenate([docs[first], named[1]]), mask=np.arange(first.sum() + named.shape[1]) < first.sum())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(xors, pa.int64()),
-                    pa.array(brought, pa.list_(pa.int64())), pa.array(named, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "n_shingles", "set_sum", "set_xor", "parts", "known"],
+                [pa.array(np.concatenate([docs[first], named[0]])), pa.array(np.concatenate([parts[first], spread]).view(np.int64)), partners],
+                names=["a", "part", "b"],
             )
 
     return run
@@ -343,16 +350,13 @@ def near_duplicates(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(rows, words_per_ngram))
     signed = written(
-        rows.mapInArrow(
-            returning_memory(_signatures(words_per_ngram, percent, common)),
-            "doc_id long, n_shingles long, set_sum long, set_xor long, parts array<long>, known array<long>",
-        ),
-        "ngram-parts",
+        rows.mapInArrow(returning_memory(_set_digests(words_per_ngram)), "doc_id long, n_shingles long, set_sum long, set_xor long"),
+        "ngram-sets",
     )
-    leader = F.first("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    met = signed.select("doc_id", F.explode("parts").alias("part")).select(F.col("doc_id").alias("a"), leader.alias("b"))
-    known = signed.select(F.col("doc_id").alias("a"), F.explode("known").alias("b"))
-    clusters = connected_components(met.where("a <> b").union(known)).withColumnRenamed("component", "cluster")
+    # There are several parts to an n-gram set, so they are never written, only shuffled once.
+    holders = rows.mapInArrow(returning_memory(_part_holders(words_per_ngram, percent, common)), "a long, part long, b long")
+    leader = F.first("a").over(Window.partitionBy("part").orderBy("a"))
+    clusters = connected_components(holders.select("a", F.coalesce("b", leader).alias("b"))).withColumnRenamed("component", "cluster")
 
     same_set = ["n_shingles", "set_sum", "set_xor"]
     firsts = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))

@@ -15,7 +15,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     a lost executor costs no work done before them.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
