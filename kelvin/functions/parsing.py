@@ -50,31 +50,28 @@ def failure_reason(n_fields: Column, ts: Column, temperature: Column) -> Column:
     )
 
 
-def parse_reading_line(line: Column) -> Column:
-    """A struct (sensor_id, ts, temperature, reason) for one reading line, as one expression.
-
-    ``reason`` is null for a valid line, otherwise the first rule it breaks:
-    too_few_fields, bad_timestamp or bad_temperature. The typed fields are null
-    on an invalid line. DataFrame jobs use ``kelvin.operators.parse.with_parsed``,
-    which evaluates each step once.
-    """
-    fields = split_fields(line)
-    n = F.when(line.isNotNull(), F.size(fields))
-    ts = valid_timestamp(control_trim(F.get(fields, 1)))
-    temp = valid_temperature(control_trim(F.get(fields, 2)))
-    reason = failure_reason(n, ts, temp)
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, control_trim(F.get(fields, 0))).alias("sensor_id"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, temp).alias("temperature"),
-        reason.alias("reason"),
-    )
+def _shorter(c: Column, digits: int) -> tuple[Column, Column]:
+    """``c`` with so many significant digits: whether they read back to ``c``, and the text."""
+    scientific = F.format_string(f"%.{digits - 1}e", c)
+    plain = F.regexp_replace(scientific.try_cast("decimal(38,24)").cast("string"), "0+$", "")
+    mantissa = F.regexp_replace(F.substring_index(scientific, "e", 1), "0+$", "")
+    exponent = F.substring_index(scientific, "e", -1).cast("int").cast("string")
+    small = (F.abs(c) >= 1e-3) & (F.abs(c) < 1e7)
+    whole = [F.regexp_replace(x, r"\.$", ".0") for x in (plain, mantissa)]
+    return scientific.try_cast("double") == c, F.when(small, whole[0]).otherwise(F.concat(whole[1], F.lit("E"), exponent))
 
 
 def render_number(c: Column) -> Column:
-    """A double as text: shortest round-trip digits, JVM style (23.45, 30.0, 1.0E7, NaN)."""
-    return c.cast("string")
+    """A double as text: shortest round-trip digits, JVM style (23.45, 30.0, 1.0E7, NaN).
+
+    Some JVMs write more digits than a number needs, such as 1.9999999999999998E23,
+    so long texts are tried with fewer. One digit too many stays in about one of a
+    thousand random bit patterns, where the JVM's last digit is off by one.
+    """
+    text, number = c.cast("string"), c.cast("double")
+    (fifteen, short), (sixteen, longer) = (_shorter(number, n) for n in (15, 16))
+    is_long = (F.length(text) >= 17) & ~F.isnan(number)
+    return F.when(is_long & fifteen, short).when(is_long & sixteen, longer).otherwise(text)
 
 
 def render_reading(sensor_id: Column, ts: Column, temperature: Column) -> Column:

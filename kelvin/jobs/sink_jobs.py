@@ -17,6 +17,7 @@ from kelvin.functions.parsing import render_number
 from kelvin.jobs.ingest_jobs import parsed_lines_sql, write_rejects
 from kelvin.operators import parse as P
 from kelvin.operators.readings import render_readings
+from kelvin.operators.task_map import with_stored_value
 from kelvin.session import scratch_path
 from kelvin.sinks import payloads as S
 from kelvin.sinks import writers
@@ -236,3 +237,15 @@ SELECT 'sensor_reading' AS "index", file_name || ':' || line_no::VARCHAR AS doc_
        {_TEXT.format(t="temperature")} AS temperature, ts::VARCHAR AS "timestamp"
 FROM ({_parsed_sql()}) QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1
 """
+
+
+def stored_value_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the temperature that the key-value store holds for its sensor."""
+    stored = read_table(spark, tables_dir, "sensor_hash").where("hash = 'sensor_temperature'")
+    return with_stored_value(read_table(spark, tables_dir, "readings"), stored)
+
+
+STORED_VALUE_LOOKUP_SQL = """
+SELECT r.seq, r.sensor_id, r.temperature, h.value AS stored
+FROM readings r LEFT JOIN sensor_hash h ON h.field = r.sensor_id AND h.hash = 'sensor_temperature'
+"""

@@ -14,10 +14,12 @@ import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from kelvin.operators.task_map import struct_of
 
 Step = Callable[[dict[str, Any], Any], tuple[list[dict[str, Any]], Any]]
 
@@ -31,18 +33,21 @@ def keyed_fold(
     initial_state: Any = None,
     dedup_on: str | None = None,
 ) -> DataFrame:
-    """Fold each key's rows in ``order_by`` order; ``dedup_on`` skips repeated values of that column."""
+    """Fold each key's rows in ``order_by`` order; ``dedup_on`` skips repeated values of that column.
+
+    Rows reach ``step`` as Arrow holds them: a null is None, and 64-bit integers keep all digits.
+    """
     keys, order_by = list(keys), list(order_by)
-    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = [f.name for f in struct.fields]
+    struct = struct_of(schema)
+    fields = to_arrow_schema(struct)
 
     def run(batches):
         current = object()
         state = initial_state
         last = object()
-        for pdf in batches:
+        for batch in batches:
             out: list[dict[str, Any]] = []
-            for row in pdf.to_dict("records"):
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 if k != current:
                     current, state, last = k, initial_state, object()
@@ -53,10 +58,10 @@ def keyed_fold(
                 emitted, state = step(row, state)
                 out.extend(emitted)
             if out:
-                yield pd.DataFrame(out, columns=names)
+                yield pa.RecordBatch.from_pylist(out, fields)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order_by)
-    return ordered.mapInPandas(run, schema=struct)
+    return ordered.mapInArrow(run, schema=struct)
 
 
 def jump_fold(threshold: float) -> Step:

@@ -54,8 +54,10 @@ def with_notice(records: DataFrame) -> DataFrame:
 
     Each message is parsed once: the VARIANT, its shape and its key map are
     staged columns, and the typed fields leave through a one-row generator, so
-    the optimizer can't copy the parse into later filters.
+    the optimizer can't copy the parse into later filters. Of a key that an
+    object repeats, the last value counts.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = records.columns
     staged = (
         records

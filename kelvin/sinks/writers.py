@@ -146,7 +146,7 @@ def http_bulk_client_factory(base_url: str, timeout: float = 30.0) -> Callable[[
                     method="POST",
                 )
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
-                    resp.read()
+                    check_bulk_reply(resp.read())
 
             def close(self) -> None:
                 pass
@@ -156,6 +156,14 @@ def http_bulk_client_factory(base_url: str, timeout: float = 30.0) -> Callable[[
     return make
 
 
+def check_bulk_reply(reply: bytes) -> None:
+    """Raise if the index refused a document: it answers 200 all the same."""
+    answer = json.loads(reply)
+    if answer.get("errors"):
+        refused = [a for item in answer["items"] for a in item.values() if a.get("error")]
+        raise RuntimeError(f"{len(refused)} documents were not indexed, the first: {refused[:1]}")
+
+
 def bulk_body(docs: Iterable[dict[str, Any]]) -> str:
     """Bulk request text: an ``index`` action with the document id, then the document."""
     out = []

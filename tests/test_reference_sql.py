@@ -65,6 +65,7 @@ CASES = {
     "jdbc_upsert": (sj.jdbc_upsert_job, sj.JDBC_UPSERT_SQL),
     "redis_hash_sink": (sj.redis_hash_sink_job, sj.REDIS_HASH_SINK_SQL),
     "search_index_sink": (sj.search_index_sink_job, sj.SEARCH_INDEX_SINK_SQL),
+    "stored_value_lookup": (sj.stored_value_lookup_job, sj.STORED_VALUE_LOOKUP_SQL),
     "sink_reconciliation": (sj.sink_reconciliation_job, sj.SINK_RECONCILIATION_SQL),
     "readings_to_jdbc": (sj.readings_to_jdbc_job, sj.READINGS_TO_JDBC_SQL),
     "readings_to_redis": (sj.readings_to_redis_job, sj.READINGS_TO_REDIS_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from kelvin.jobs import sink_jobs as sj
 from kelvin.sinks import payloads as S
 from kelvin.sinks import writers as Wr
@@ -100,3 +102,10 @@ def test_jdbc_statements_and_bus_payload(spark):
     readings = spark.createDataFrame([(1, "a", 5, 30.0), (1, "a", 5, 30.0)], "seq long, sensor_id string, ts_ms long, temperature double")
     msgs = S.topic_messages(readings).collect()
     assert [(m["seq"], m["topic"], m["value"]) for m in msgs] == [(1, "sink-test", "SensorReading(a,5,30.0)")] * 2
+
+
+def test_refused_documents_fail_the_job():
+    # Made-up replies of a search index.
+    Wr.check_bulk_reply(b'{"errors": false, "items": [{"index": {"status": 201}}]}')
+    with pytest.raises(RuntimeError, match="1 documents were not indexed.*mapper"):
+        Wr.check_bulk_reply(b'{"errors": true, "items": [{"index": {"status": 201}}, {"index": {"status": 400, "error": "mapper"}}]}')

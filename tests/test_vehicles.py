@@ -84,3 +84,8 @@ def test_dedup_and_hourly_counts_match_brute_force(spark, small_dir):
     counts = {(r["subscribe_id"], r["hour_start"]): r["notifications"]
               for r in ing.subscription_notice_counts_job(spark, small_dir).collect()}
     assert counts == {k: len(v) for k, v in hourly.items()}
+
+
+def test_repeated_json_keys_are_accepted(spark):
+    records = spark.createDataFrame([(0, 0, '{"id": 1, "id": 2, "x": {"a": 1, "a": 1}}')], "kafka_partition int, kafka_offset long, value string")
+    assert [r["id"] for r in V.json_ingest(records).collect()] == [2]
