@@ -33,6 +33,7 @@ from kelvin.plans.segmented import exclusive_prefix_max
 from kelvin.sinks import writers
 from kelvin.sinks.payloads import search_documents
 from kelvin.streaming.carry import BatchCarry
+from kelvin.streaming.sources import each_file_once
 
 LINE_ORDER = ["landed_at", "file_name", "line_no"]
 BUS_ORDER = ["kafka_partition", "kafka_offset"]
@@ -61,7 +62,7 @@ def line_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Land each line of each new file: file_name, line_no, value (unchanged), landed_at."""
-    rows = lines.select("file_name", "line_no", F.col("line").alias("value"), "landed_at")
+    rows = each_file_once(lines).select("file_name", "line_no", F.col("line").alias("value"), "landed_at")
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     return _trigger(w, available_now, None).start(f"{out_dir}/lines")
 
@@ -161,7 +162,7 @@ def freezing_alert_stream(
         finally:
             parsed.unpersist()
 
-    w = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(each)
+    w = each_file_once(lines).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(each)
     return _trigger(w, available_now, None).start()
 
 
@@ -202,7 +203,7 @@ def jump_alert_stream(
     The last value per sensor is checkpointed state that never expires. Two
     queries share the source: the alerts, and the quarantine of bad lines.
     """
-    parsed = P.with_parsed(lines)
+    parsed = P.with_parsed(each_file_once(lines))
     valid = parsed.where(F.col("_p.reason").isNull()).select(
         "file_name", "line_no", "landed_at",
         F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.temperature").alias("temperature"),
@@ -309,7 +310,7 @@ def window_min_stream(
         finally:
             parsed.unpersist()
 
-    w = lines.writeStream.option("checkpointLocation", f"{checkpoint_dir}/query").foreachBatch(each)
+    w = each_file_once(lines).writeStream.option("checkpointLocation", f"{checkpoint_dir}/query").foreachBatch(each)
     return _trigger(w, available_now, None).start()
 
 
@@ -363,6 +364,8 @@ def flush_open_windows(spark: SparkSession, out_dir: str, checkpoint_dir: str, s
 
 _RISING_OUT = "sensor_id string, due_ms long, message string"
 _RISING_STATE = "previous double, has_previous boolean, armed boolean, due long"
+# The last millisecond of year 9999: event times beyond it are wrong, and no clock reaches them.
+_LATEST_TIMEOUT = 253_402_300_799_999
 
 
 def _rising_state(timer_ms: int):
@@ -372,6 +375,11 @@ def _rising_state(timer_ms: int):
             prev, has_prev, armed, due = state.get
         else:
             prev, has_prev, armed, due = float("nan"), False, False, 0
+        if state.hasTimedOut:
+            # No reading of this sensor has come since, but the bus has moved on.
+            state.update((prev, has_prev, False, 0))
+            yield pd.DataFrame({"sensor_id": [sid], "due_ms": pd.array([due], dtype="int64"), "message": [sid + RISING_SUFFIX]})
+            return
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(BUS_ORDER, kind="stable")
         ts = pdf["event_ms"].to_numpy(dtype=np.int64)
         temps = pdf["temperature"].to_numpy(dtype=float)
@@ -388,6 +396,9 @@ def _rising_state(timer_ms: int):
                     armed = False
             prev, has_prev = t, True
         state.update((float(prev), bool(has_prev), bool(armed), int(due)))
+        if armed:
+            # A reading that came late can set a timer that is already past due.
+            state.setTimeoutTimestamp(max(0, min(int(due), _LATEST_TIMEOUT), state.getCurrentWatermarkMs()) + 1)
         if not fired:
             return
         yield pd.DataFrame(
@@ -398,13 +409,18 @@ def _rising_state(timer_ms: int):
 
 
 def rising_alert_stream(
-    records: DataFrame, out_dir: str, checkpoint_dir: str, timer_ms: int = TIMER_MS, available_now: bool = True
+    records: DataFrame, out_dir: str, checkpoint_dir: str, timer_ms: int = TIMER_MS, available_now: bool = True,
+    silence: str = "10 minutes",
 ) -> list[StreamingQuery]:
     """Rising-temperature alerts from bus readings, per sensor in (partition, offset) order.
 
     Event time is ts seconds times 1000. The previous value and the timer are
     checkpointed per sensor; a due timer fires when a later reading's event
-    time reaches it. Bad or null values go to the quarantine.
+    time reaches it. If the sensor has gone silent, it fires once the newest message of
+    the whole topic was stored ``silence`` after it came due. A reading that arrives
+    later still can no longer cancel it, and messages stored that long before the
+    newest are left out: partitions must be read about evenly, and ``silence`` must
+    cover what is left of the difference. Bad or null values go to the quarantine.
     """
     parsed = _with_event_ms(P.with_parsed(records, "value"))
     valid = parsed.where(F.col("_reason").isNull()).select(
@@ -412,9 +428,11 @@ def rising_alert_stream(
         F.col("_p.sensor_id").alias("sensor_id"),
         "event_ms",
         F.col("_p.temperature").alias("temperature"),
+        "kafka_ts",
     )
-    alerts = valid.groupBy("sensor_id").applyInPandasWithState(
-        _rising_state(timer_ms), _RISING_OUT, _RISING_STATE, "append", GroupStateTimeout.NoTimeout
+    # Kept by the time messages were stored: readings may tell older times, and are not late for it.
+    alerts = valid.withWatermark("kafka_ts", silence).groupBy("sensor_id").applyInPandasWithState(
+        _rising_state(timer_ms), _RISING_OUT, _RISING_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     rejects = parsed.where(F.col("_reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", F.col("value").alias("line"), F.col("_reason").alias("reason")

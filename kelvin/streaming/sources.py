@@ -32,6 +32,21 @@ def landed_table_stream(
     )
 
 
+def each_file_once(lines: DataFrame, remember: str | None = None) -> DataFrame:
+    """The stream's lines without those of files that land again, in the same step, a later one or after a restart.
+
+    The file source knows files by their path; this knows them by the name in the
+    rows. A line is told by file_name and line_no, kept in the query's checkpoint:
+    for ever, or with ``remember`` (such as "7 days") until files that much younger have
+    landed. Then state stays small, and a copy with its old landing time is still left
+    out, being late; so is a file that only now arrives with a time that old.
+    """
+    line = ["file_name", "line_no"]
+    if remember is None:
+        return lines.dropDuplicates(line)
+    return lines.withWatermark("landed_at", remember).dropDuplicatesWithinWatermark(line)
+
+
 def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Raw text files landing in ``landing_dir`` as (file_name, line_no, line, landed_at).
 

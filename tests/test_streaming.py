@@ -66,6 +66,49 @@ def test_jump_alert_stream_restart(spark, tmp_path):
         ("gw/2.csv", "bad_temperature"), ("gw/3.csv", "too_few_fields")]
 
 
+@pytest.mark.parametrize("again", [0, 3])
+def test_a_file_that_lands_again_counts_once(spark, tmp_path, again):
+    """Both in the step that first reads it, and after a restart."""
+    files = line_files()
+    files.insert(again, files[0])
+    jobs = {"lines": J.line_stream, "freezing": J.freezing_alert_stream, "jumps": J.jump_alert_stream, "windows": J.window_min_stream}
+    outs = {}
+    for name, job in jobs.items():
+        (tmp_path / name).mkdir()
+        outs[name], ckpt = run_in_two_parts(spark, tmp_path / name, files, schemas.READING_LINES, job)
+    J.flush_open_windows(spark, outs["windows"], ckpt)
+    assert spark.read.parquet(f"{outs['lines']}/lines").count() == 11
+    assert J.read_batches(spark, outs["freezing"], "main").count() == 9
+    assert spark.read.parquet(f"{outs['jumps']}/alerts").count() == 7
+    assert J.read_batches(spark, outs["windows"], "windows").count() == 4
+
+
+def bus_file(messages: list[tuple[int, str]]) -> pa.Table:
+    """Messages of one partition: minute at which each was stored, and its value; the offset is the minute."""
+    base = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    return pa.table({
+        "topic": ["sensor-raw"] * len(messages), "kafka_partition": pa.array([0] * len(messages), pa.int32()),
+        "kafka_offset": pa.array([m for m, _ in messages], pa.int64()), "msg_key": pa.array([None] * len(messages), pa.string()),
+        "value": [v for _, v in messages],
+        "kafka_ts": pa.array([base + timedelta(minutes=m) for m, _ in messages], pa.timestamp("us", tz="UTC")),
+    })
+
+
+def test_a_rising_sensor_that_goes_silent_alerts(spark, tmp_path):
+    start = 1772409600  # 2026-03-02 00:00 UTC
+    files = [
+        # Made up: a rises and goes silent, b rises and falls, c rises just before the end.
+        bus_file([(0, f"a, {start}, 1.0"), (1, f"a, {start + 60}, 2.0"), (2, f"b, {start + 120}, 1.0"), (3, f"b, {start + 120}, 2.0")]),
+        bus_file([(4, f"b, {start + 120}, 1.5"), (5, f"c, {start + 300}, 7.0")]),
+        bus_file([(30, f"b, {start + 1800}, 1.5")]),
+        # The topic has moved on, so a's timer has fired; a's next rise sets another.
+        bus_file([(31, f"c, {start + 1860}, 8.0"), (32, f"a, {start + 1920}, 3.0")]),
+    ]
+    out, _ = run_in_two_parts(spark, tmp_path, files, schemas.TOPIC_RECORDS, J.rising_alert_stream)
+    got = sorted((r["sensor_id"], r["due_ms"]) for r in spark.read.parquet(f"{out}/alerts").collect())
+    assert got == [("a", (start + 61) * 1000)]
+
+
 def test_window_min_stream_drops_late_lines(spark, tmp_path):
     out, ckpt = run_in_two_parts(spark, tmp_path, line_files(), schemas.READING_LINES, J.window_min_stream)
     J.flush_open_windows(spark, out, ckpt)
