@@ -584,6 +584,56 @@ def late_audit_stream(
     return _trigger(w, available_now, None).start()
 
 
+_TTL_OUT = "seq long, sensor_id string, previous double, temperature double"
+
+
+def _jump_with_expiry(threshold: float, idle_ms: int):
+    def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        prev, seen_us, last_seq = state.get if state.exists else (None, 0, None)
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        out = []
+        for seq, t, received_us in zip(*(pdf[c].tolist() for c in ("seq", "temperature", "received_us")), strict=True):
+            if last_seq is not None and seq <= last_seq:
+                continue  # a redelivered copy
+            if prev is not None and received_us - seen_us < idle_ms * 1000 and abs(t - prev) > threshold:
+                out.append((seq, key[0], prev, t))
+            prev, seen_us, last_seq = t, received_us, seq
+        state.update((prev, seen_us, last_seq))
+        # The watermark trails the newest reading, so no reading can still come that this value counts for.
+        state.setTimeoutTimestamp(max(seen_us // 1000 + idle_ms, state.getCurrentWatermarkMs()) + 1)
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "sensor_id", "previous", "temperature"])
+
+    return fn
+
+
+def jump_alert_ttl(
+    readings: DataFrame, out_dir: str, checkpoint_dir: str, threshold: float = 10.0, idle_ms: int = 600_000,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Jumps above ``threshold`` from a sensor's previous reading, if that came less than ``idle_ms`` before.
+
+    Readings arrive in seq order; received_at, which then never falls, is the clock. A
+    sensor without readings leaves the state once others have moved the clock on by
+    twice ``idle_ms``, so state follows the active sensors. Readings without a
+    temperature are ignored; NaN never alerts but keeps a sensor alive.
+    """
+    rows = readings.where(F.col("temperature").isNotNull()).withWatermark("received_at", f"{idle_ms} milliseconds")
+    alerts = (
+        rows.select("sensor_id", "seq", "temperature", F.unix_micros("received_at").alias("received_us"), "received_at")
+        .groupBy("sensor_id")
+        .applyInPandasWithState(
+            _jump_with_expiry(threshold, idle_ms), _TTL_OUT, "previous double, received_us long, seq long", "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    w = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    return _trigger(w, available_now, None).start(f"{out_dir}/alerts")
+
+
 def _max_of(a, b):
     vals = [v for v in (a, b) if v is not None]
     return max(vals) if vals else None

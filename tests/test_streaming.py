@@ -156,6 +156,31 @@ def test_late_audit_stream_fails_on_a_reading_it_never_saw(spark, tmp_path):
         run_in_two_parts(spark, tmp_path, [reading(s) for s in (2, 5, 5, 3)], schemas.READINGS, J.late_audit_stream)
 
 
+def test_idle_sensors_leave_the_state(spark, tmp_path):
+    base = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+    def readings(rows):
+        return pa.Table.from_pylist(
+            [{"seq": s, "sensor_id": k, "ts_ms": None, "temperature": t, "received_at": base + timedelta(minutes=m)} for s, k, m, t in rows],
+            schema=pa.schema([("seq", pa.int64()), ("sensor_id", pa.string()), ("ts_ms", pa.int64()),
+                              ("temperature", pa.float64()), ("received_at", pa.timestamp("us", tz="UTC"))]),
+        )
+
+    nan = float("nan")
+    files = [
+        readings([(1, "a", 0, 1.0), (2, "b", 0, 1.0), (3, "c", 0, 1.0), (4, "d", 0, 1.0)]),
+        # a jumps in time, b exactly at the limit; a null doesn't keep c alive, a NaN does keep d.
+        readings([(5, "a", 9, 20.0), (5, "a", 9, 20.0), (6, "c", 9, None), (7, "d", 9, nan), (8, "b", 10, 20.0), (9, "c", 12, 20.0), (10, "d", 12, 20.0)]),
+        readings([(11, "d", 13, 40.0)]),
+        readings([(12, "x", 60, 1.0)]),
+    ]
+    out, ckpt = run_in_two_parts(spark, tmp_path, files, schemas.READINGS, J.jump_alert_ttl)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/alerts").collect())
+    assert got == [(5, "a", 1.0, 20.0), (11, "d", 20.0, 40.0)]
+    left = spark.read.format("statestore").load(ckpt).select("key.sensor_id").collect()
+    assert [r["sensor_id"] for r in left] == ["x"]
+
+
 @pytest.mark.parametrize("rows_per_file", [1, 9, 25])
 def test_late_audit_stream_equals_batch(spark, tmp_path, rows_per_file):
     rows = [(i * 2, "s" if i % 3 else "t", 1000 * (i % 7) + 10 * i, float(i)) for i in range(60)]
