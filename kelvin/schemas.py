@@ -32,6 +32,12 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("kafka_ts", T.TimestampType()),
 ])
 
+LANDING_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 TEMPERATURE = T.StructType([
     T.StructField("seneot", T.StringType()),
     T.StructField("temp", T.DoubleType()),
@@ -48,6 +54,7 @@ TABLES = {
     "reading_lines": READING_LINES,
     "text_lines": TEXT_LINES,
     "topic_records": TOPIC_RECORDS,
+    "landing_files": LANDING_FILES,
     "temperature": TEMPERATURE,
     "sensor_hash": SENSOR_HASH,
 }

@@ -16,8 +16,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -28,12 +29,13 @@ from kelvin.operators import windows as Wn
 from kelvin.operators.alerts import RISING_SUFFIX, TIMER_MS
 from kelvin.operators.lateness import BOUNDED_DELAY_MS, late_flag
 from kelvin.operators.readings import freezing_message
-from kelvin.operators.words import whitespace_tokens
-from kelvin.plans.segmented import exclusive_prefix_max
+from kelvin.operators.words import tokenize_whitespace, whitespace_tokens
+from kelvin.plans.segmented import BUCKET, DEFAULT_ROWS_PER_BUCKET, earlier_buckets, exclusive_prefix_max, keyed_segments
 from kelvin.sinks import writers
 from kelvin.sinks.payloads import search_documents
 from kelvin.streaming.carry import BatchCarry
-from kelvin.streaming.sources import each_file_once
+from kelvin.streaming.keyed_table import KeyedTable
+from kelvin.streaming.sources import each_file_once, lines_of_files
 
 LINE_ORDER = ["landed_at", "file_name", "line_no"]
 BUS_ORDER = ["kafka_partition", "kafka_offset"]
@@ -78,34 +80,42 @@ def kafka_source(
 
 # ---- word counts -------------------------------------------------------------------------------
 
-_WORD_COUNT_OUT = "line_id long, pos int, word string, running_count long"
-
-
-def _running_counts(key, pdfs, state):
-    (word,) = key
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
-    n = len(pdf)
-    running = np.arange(seen + 1, seen + n + 1, dtype=np.int64)
-    state.update((int(seen + n),))
-    yield pd.DataFrame(
-        {"line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(dtype=np.int32),
-         "word": word, "running_count": running}
-    )
+_TOTALS = "word string, count long"
 
 
 def stream_word_count(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> StreamingQuery:
-    """One row per token occurrence with the word's running count (lines arrive in line_id order)."""
-    tokens = lines.select(
-        "line_id", F.posexplode(whitespace_tokens(F.col("line"))).alias("_pos", "word")
-    ).select("line_id", (F.col("_pos") + 1).cast("int").alias("pos"), "word")
-    counted = tokens.groupBy("word").applyInPandasWithState(
-        _running_counts, _WORD_COUNT_OUT, "count long", "append", GroupStateTimeout.NoTimeout
-    )
-    w = counted.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-    return _trigger(w, available_now, None).start(f"{out_dir}/counts")
+    """One row per token occurrence with the word's running count (lines arrive in line_id order).
+
+    A step cuts its tokens into runs of lines of about ``rows_per_bucket`` tokens and
+    numbers each word within each run, so a frequent word is spread over many tasks. The
+    word's totals of earlier runs, and of earlier steps from a table beside the
+    checkpoint, are added.
+    """
+    totals = KeyedTable(lines.sparkSession, f"{checkpoint_dir}/totals", _TOTALS, ["word"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tokens = tokenize_whitespace(batch).withColumnRenamed("token", "word").persist()
+        try:
+            runs = keyed_segments(tokens, ["word"], "line_id", rows_per_bucket, dedup=False)
+            counts = runs.groupBy("word", BUCKET).agg(F.count(F.lit(1)).alias("n"))
+            before = F.coalesce(F.sum("n").over(earlier_buckets(["word"])), F.lit(0)) + F.coalesce("count", F.lit(0))
+            carried = counts.join(totals.before(batch_id), "word", "left").select("word", BUCKET, "n", before.alias("before")).persist()
+            try:
+                number = F.row_number().over(Window.partitionBy("word", BUCKET).orderBy("line_id", "pos"))
+                runs.withColumn("number", number).join(carried, ["word", BUCKET]).select(
+                    "line_id", "pos", "word", (F.col("before") + F.col("number")).alias("running_count")
+                ).write.mode("overwrite").parquet(_batch_dir(out_dir, "counts", batch_id))
+                totals.upsert(batch_id, carried.groupBy("word").agg(F.max(F.col("before") + F.col("n")).alias("count")))
+            finally:
+                carried.unpersist()
+        finally:
+            tokens.unpersist()
+
+    w = lines.writeStream.option("checkpointLocation", f"{checkpoint_dir}/query").foreachBatch(each)
+    return _trigger(w, available_now, None).start()
 
 
 def stream_word_totals(
@@ -113,18 +123,18 @@ def stream_word_totals(
 ) -> StreamingQuery:
     """Word totals in checkpointed state; each step upserts only the totals that changed."""
     totals = lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word")).groupBy("word").count()
+    table = KeyedTable(lines.sparkSession, f"{out_dir}/totals", _TOTALS, ["word"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, "updates", batch_id))
+        table.upsert(batch_id, batch)
 
     w = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     return _trigger(w, available_now, None).start()
 
 
 def word_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The table the upserts build: each word's total from the latest step that changed it."""
-    updates = spark.read.option("basePath", f"{out_dir}/updates").parquet(f"{out_dir}/updates/batch_id=*")
-    return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    """The table that ``stream_word_totals`` keeps: one row per word."""
+    return KeyedTable(spark, f"{out_dir}/totals", _TOTALS, ["word"]).latest()
 
 
 def _with_event_ms(parsed: DataFrame) -> DataFrame:
@@ -260,11 +270,39 @@ def window_min_stream(
     event time are carried between batches; ``flush_open_windows`` closes what
     is left at end of input.
     """
+    return _lowest_per_window(each_file_once(lines), F.col("temperature"), out_dir, checkpoint_dir, size_ms, delay_ms, available_now)
+
+
+def window_min_text_landing(
+    files: DataFrame, out_dir: str, checkpoint_dir: str, size_ms: int = Wn.WINDOW_MS, delay_ms: int = 60_000,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """As ``window_min_stream``, from whole text files, with the line that holds each lowest temperature.
+
+    ``files`` has file_name, content and landed_at. A file counts once by its name.
+    Of a window's lines with the lowest temperature the one that arrived first is named.
+    """
+    lines = lines_of_files(files.dropDuplicates(["file_name"]))
+    lowest = F.struct(F.col("temperature").alias("min_temperature"), *LINE_ORDER)
+    return _lowest_per_window(lines, lowest, out_dir, checkpoint_dir, size_ms, delay_ms, available_now)
+
+
+def _window_rows(windows: DataFrame, size_ms: int) -> DataFrame:
+    """Windows as results: what ``lowest`` holds follows their limits."""
+    with_line = isinstance(windows.schema["lowest"].dataType, T.StructType)
+    lowest = [f"lowest.{c}" for c in ("min_temperature", "file_name", "line_no")] if with_line else [F.col("lowest").alias("min_temperature")]
+    return windows.select("sensor_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), *lowest)
+
+
+def _lowest_per_window(
+    lines: DataFrame, lowest: Column, out_dir: str, checkpoint_dir: str, size_ms: int, delay_ms: int, available_now: bool
+) -> StreamingQuery:
+    """Keep the smallest ``lowest`` of each sensor and window; a step's open windows take turns in two folders."""
     spark = lines.sparkSession
     carry = BatchCarry(spark, f"{checkpoint_dir}/carry")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = carry.before(batch_id, {"max_ms": None, "open": None})
+        prev = carry.before(batch_id, {"max_ms": None, "open": None, "side": 1})
         parsed = _with_event_ms(P.with_parsed(batch)).persist()
         try:
             parsed.where(F.col("_reason").isNotNull()).select(
@@ -283,12 +321,12 @@ def window_min_stream(
                 "dropped", F.coalesce(start + (size_ms - 1) <= before - delay_ms, F.lit(False))
             )
             partial = marked.where(~F.col("dropped")).groupBy("sensor_id", "window_start_ms").agg(
-                F.min("temperature").alias("min_temperature")
+                F.min(lowest).alias("lowest")
             )
             if prev["open"] is not None:
                 partial = partial.unionByName(spark.read.parquet(prev["open"]))
             merged = partial.groupBy("sensor_id", "window_start_ms").agg(
-                F.min("min_temperature").alias("min_temperature")
+                F.min("lowest").alias("lowest")
             )
             batch_max = valid.agg(F.max("event_ms")).first()[0]
             new_max = max(v for v in (prev["max_ms"], batch_max) if v is not None) if (
@@ -298,19 +336,17 @@ def window_min_stream(
             )
             merged = merged.withColumn("_closed", closed).persist()
             try:
-                merged.where(F.col("_closed")).select(
-                    "sensor_id", "window_start_ms",
-                    (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "min_temperature",
-                ).write.mode("overwrite").parquet(_batch_dir(out_dir, "windows", batch_id))
-                open_dir = _batch_dir(f"{checkpoint_dir}/state", "open", batch_id)
+                _window_rows(merged.where(F.col("_closed")), size_ms).write.mode("overwrite").parquet(_batch_dir(out_dir, "windows", batch_id))
+                side = 1 - prev["side"]
+                open_dir = f"{checkpoint_dir}/state/open/side={side}"
                 merged.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(open_dir)
             finally:
                 merged.unpersist()
-            carry.store(batch_id, {"max_ms": new_max, "open": open_dir})
+            carry.store(batch_id, {"max_ms": new_max, "open": open_dir, "side": side})
         finally:
             parsed.unpersist()
 
-    w = each_file_once(lines).writeStream.option("checkpointLocation", f"{checkpoint_dir}/query").foreachBatch(each)
+    w = lines.writeStream.option("checkpointLocation", f"{checkpoint_dir}/query").foreachBatch(each)
     return _trigger(w, available_now, None).start()
 
 
@@ -354,10 +390,7 @@ def flush_open_windows(spark: SparkSession, out_dir: str, checkpoint_dir: str, s
     last = BatchCarry(spark, f"{checkpoint_dir}/carry").latest()
     if not last or not last.get("open"):
         return
-    spark.read.parquet(last["open"]).select(
-        "sensor_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-        "min_temperature",
-    ).write.mode("overwrite").parquet(f"{out_dir}/windows/batch_id=end")
+    _window_rows(spark.read.parquet(last["open"]), size_ms).write.mode("overwrite").parquet(f"{out_dir}/windows/batch_id=end")
 
 
 # ---- topics ------------------------------------------------------------------------------------

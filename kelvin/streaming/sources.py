@@ -64,14 +64,22 @@ def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            "value",
+            F.col("value").alias("content"),
         )
     )
-    return files.select(
-        "file_name",
-        "landed_at",
-        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
+    return lines_of_files(files)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Whole files (file_name, content, landed_at) split at LF and nowhere else, lines numbered from 1.
+
+    Text after the last LF is a line unless it is empty, so an empty file has none.
+    """
+    pieces = F.split("content", "\n", -1)
+    lines = F.when(F.get(pieces, F.size(pieces) - 1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return files.select("file_name", "landed_at", F.posexplode(lines).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "landed_at"
+    )
 
 
 def topic_stream(

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["readings", "reading_lines", "text_lines", "topic_records", "temperature", "sensor_hash"]
+TABLES = ["readings", "reading_lines", "text_lines", "topic_records", "landing_files", "temperature", "sensor_hash"]
 
 
 @pytest.fixture(scope="session")

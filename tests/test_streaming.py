@@ -203,7 +203,7 @@ def test_word_count_stream_running_counts(spark, tmp_path):
     tables = [pa.table({"line_id": pa.array([i], pa.int64()), "source": ["chat"], "line": [ln]})
               for i, ln in enumerate(lines)]
     out, _ = run_in_two_parts(spark, tmp_path, tables, schemas.TEXT_LINES, J.stream_word_count)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/counts").collect())
+    got = sorted(tuple(r) for r in J.read_batches(spark, out, "counts").collect())
     assert got == [(0, 1, "hello", 1), (0, 2, "world", 1), (1, 1, "hello", 2), (1, 2, "hello", 3),
                    (3, 1, "world", 2), (3, 2, "hello", 4)]
 
