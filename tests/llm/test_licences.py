@@ -33,3 +33,34 @@ met:"""
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licence_statements(docs).collect())
     assert found == [(0, 0, "GPL"), (1, 1, "BSD"), (2, 2, "GPL"), (3, 0, "GPL"), (4, 0, "MIT"), (5, 0, "MIT")]
+
+
+def test_related_licences_denials_and_identifiers_are_told_apart(spark):
+    cases = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL"],
+        "Licensed under the GNU Affero General Public License v3.0": ["AGPL"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL"],
+        "Licensed under the Eclipse Public License 2.0": ["EPL"],
+        "Licensed under the Mozilla Public License, version 2.0": ["MPL"],
+        "This project is released under the ISC License.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Public domain"],
+        "This code is not licensed under the MIT License.": [],
+        "We are no longer licensed under the Apache License, Version 2.0.": [],
+        "Released under the Artistic License.": [],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache", "MIT"],
+        "SPDX-License-Identifier: BSD-2-Clause WITH GPL-exception": ["BSD"],
+        "SPDX-License-Identifier:": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {i: [] for i in range(len(cases))}
+    for r in licence_statements(docs).collect():
+        found[r["doc_id"]].append(r["family"])
+    assert [sorted(f) for f in found.values()] == list(cases.values())
+
+
+def test_a_statement_in_a_very_long_text_is_found(spark):
+    # Made up: the statement comes last, after half a million words.
+    text = "a word or two of the usual kind\n" * 65_000 + "Released under the MIT License."
+    docs = spark.createDataFrame([(1, text)] * 2, "doc_id long, text string")
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in licence_statements(docs).collect()] == [(1, 65_000, "MIT")] * 2
