@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from kelvin.operators import alerts as A
 from kelvin.operators import keyed as K
 from kelvin.operators.fold import keyed_fold, jump_fold
+from kelvin.operators.incidents import alert_incidents
+from kelvin.session import scratch_path
 from kelvin.sources.tables import read_table
 
 
@@ -176,3 +178,21 @@ SELECT sensor_id, (DATE '1970-01-01' + CAST(floor(event_ms / 86400000) AS INTEGE
        alert_type, count(*) AS alerts
 FROM ({ALERT_FEED_SQL}) WHERE event_ms IS NOT NULL GROUP BY ALL
 """
+
+
+def alert_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the alert feed, and gather its alerts into incidents."""
+    feed = scratch_path(spark, "alert_feed")
+    alert_feed_job(spark, tables_dir).write.parquet(feed)
+    return alert_incidents(spark.read.parquet(feed))
+
+
+ALERT_INCIDENTS_SQL = f"""
+WITH a AS (SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY sensor_id, alert_type ORDER BY event_ms) AS gap
+           FROM ({ALERT_FEED_SQL}) WHERE event_ms IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 600000) OVER (
+        PARTITION BY sensor_id, alert_type ORDER BY event_ms RANGE UNBOUNDED PRECEDING) AS incident FROM a)
+SELECT sensor_id, alert_type, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS alerts,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM n GROUP BY sensor_id, alert_type, incident
+"""
