@@ -26,7 +26,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvin.llm.components import connected_components
@@ -41,6 +41,9 @@ LARGEST_SET = 2**31 - 1
 TASK_BYTES = 12 << 20
 #: An n-gram is common from so many documents on; tasks hold the most common ones, so their number is bounded.
 COMMON_DOCS, MAX_COMMON = 8, 1 << 20
+#: Bits of a part's hash that are compared, and ranges of hashes (a power of 2) in which documents with the same part
+#: meet. Parts that are only alike in these bits make groups larger and link nothing.
+PART_BITS, PART_RANGES = 48, 1024
 #: Bands of set sizes span the threshold's inverse to this power; below 1, similar sets could lie further apart.
 BAND_WIDTH = 1.75
 
@@ -275,11 +278,20 @@ def _set_digests(words_per_ngram: int):
     return run
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes together, then all second ones and so on: like bytes compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def _part_holders(words_per_ngram: int, percent: int, common_table):
-    """One row for each part of a document's set: the document, the part and, if known, another document that has it.
+    """The parts of the documents' sets and the document that holds each, packed into one row for each range of parts.
 
     Where documents of a slice share a part, only the one with the smallest id is
-    left to find others; the rest name that document.
+    left to find others; the rest share with it a part that nobody else has.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,24 +302,40 @@ def _part_holders(words_per_ngram: int, percent: int, common_table):
             docs = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(k) for k in keys])
             parts = np.concatenate([np.empty(0, np.uint64), *keys])
             del keys
-            order = np.lexsort((docs, parts))
-            docs, parts = docs[order], parts[order]
-            del order
-            first = np.ones(len(parts), bool)
-            first[1:] = parts[1:] != parts[:-1]
-            leaders = docs[first][np.cumsum(first) - 1]
+            docs, parts, first, leaders = _with_leaders(docs, parts)
             named = np.unique(np.stack([docs[~first], leaders[~first]]), axis=1)
-            # A row that names its partner needs to meet nobody: any part will do, so they are spread.
-            spread = mix(named[0].astype(np.uint64) + mix(named[1].astype(np.uint64)))
-            partners = pa.array(np.concatenate([docs[first], named[1]]), mask=np.arange(first.sum() + named.shape[1]) < first.sum())
+            own = mix(named[0].astype(np.uint64) + mix(named[1].astype(np.uint64)))
+            parts = np.concatenate([parts[first], own, own]) >> np.uint64(64 - PART_BITS)
+            docs = np.concatenate([docs[first], named[0], named[1]])
+            order = np.argsort(parts)
+            docs, parts = docs[order], parts[order]
+            cuts = np.searchsorted(parts, np.arange(PART_RANGES + 1, dtype=np.uint64) << np.uint64(PART_BITS - PART_RANGES.bit_length() + 1))
+            held = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([docs[first], named[0]])), pa.array(np.concatenate([parts[first], spread]).view(np.int64)), partners],
-                names=["a", "part", "b"],
+                [pa.array(held.astype(np.int32)), *(pa.array([packed(x[cuts[i] : cuts[i + 1]]) for i in held], pa.binary()) for x in (parts, docs))],
+                names=["range", "parts", "docs"],
             )
 
     return run
 
 
+def _with_leaders(docs: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Documents and their parts in order of the parts, which rows are a part's first, and each part's smallest document."""
+    order = np.lexsort((docs, parts))
+    docs, parts = docs[order], parts[order]
+    first = np.ones(len(parts), bool)
+    first[1:] = parts[1:] != parts[:-1]
+    return docs, parts, first, docs[first][np.cumsum(first) - 1]
+
+
+def _sharing_parts(held: pa.Table) -> pa.Table:
+    """Of one range of parts: each document with the smallest one that has a part in common with it."""
+    parts, docs = (np.concatenate([unpacked(x.as_py()) for x in held.column(c)]) for c in ("parts", "docs"))
+    docs, _, _, leaders = _with_leaders(docs.view(np.int64), parts)
+    others = docs != leaders
+    return pa.table({"a": docs[others], "b": leaders[others]})
+
+
 def _join_groups(words_per_ngram: int, percent: int):
     """Links within each (group, block pair) of rows that come sorted by it."""
 
@@ -353,10 +381,10 @@ def near_duplicates(
         rows.mapInArrow(returning_memory(_set_digests(words_per_ngram)), "doc_id long, n_shingles long, set_sum long, set_xor long"),
         "ngram-sets",
     )
-    # There are several parts to an n-gram set, so they are never written, only shuffled once.
-    holders = rows.mapInArrow(returning_memory(_part_holders(words_per_ngram, percent, common)), "a long, part long, b long")
-    leader = F.first("a").over(Window.partitionBy("part").orderBy("a"))
-    clusters = connected_components(holders.select("a", F.coalesce("b", leader).alias("b"))).withColumnRenamed("component", "cluster")
+    # There are several parts to an n-gram set, so they are never written, only shuffled once, and packed for that.
+    holders = rows.mapInArrow(returning_memory(_part_holders(words_per_ngram, percent, common)), "range int, parts binary, docs binary")
+    sharing = holders.groupBy("range").applyInArrow(_sharing_parts, "a long, b long")
+    clusters = connected_components(sharing).withColumnRenamed("component", "cluster")
 
     same_set = ["n_shingles", "set_sum", "set_xor"]
     firsts = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))

@@ -11,6 +11,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,14 @@ def test_similar_documents_of_nothing(spark):
     assert near.near_duplicates(empty_docs(spark)).count() == 0
 
 
+def test_parts_of_sets_take_little_room_in_the_shuffle():
+    parts = np.sort(np.random.default_rng(1).integers(0, 2**38, 600, dtype=np.uint64))
+    docs = np.random.default_rng(2).integers(10**12, 10**12 + 2000, 600)
+    sent = [near.packed(x) for x in (parts, docs)]
+    assert [near.unpacked(x).tolist() for x in sent] == [parts.tolist(), docs.tolist()]
+    assert sum(len(pa.compress(x, "lz4", asbytes=True)) for x in sent) < 8 * len(parts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components.connected_components(edges)
