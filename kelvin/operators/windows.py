@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvin.operators.lateness import PERIODIC_DELAY_MS
-from kelvin.plans.segmented import DEFAULT_ROWS_PER_BUCKET, exclusive_prefix_max
+from kelvin.plans.segmented import DEFAULT_ROWS_PER_BUCKET, exclusive_prefix_max, spread
 
 WINDOW_MS = 10_000
 WINDOW_COLUMNS = ["sensor_id", "window_start_ms", "window_end_ms", "min_temperature"]
@@ -43,7 +43,7 @@ def tumbling_summary(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame
     """Per sensor and window: readings (each seq once), min, max and mean temperature.
 
     NaN and null temperatures are left out. One exchange on (sensor, window) serves both the dedup by seq and
-    the aggregate.
+    the aggregate, over more tasks the more readings there are.
     """
     start = window_start(F.col("ts_ms"), size_ms)
     t = F.col("temperature")
@@ -52,7 +52,7 @@ def tumbling_summary(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame
     )
     keys = ["sensor_id", "window_start_ms"]
     once = (
-        base.repartition(*keys)
+        spread(base, readings.count(), *keys)
         .groupBy(*keys, "seq")
         .agg(F.first("temperature").alias("temperature"))
     )

@@ -29,6 +29,9 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 BUCKET = "_bucket"
 
+# Rows that one task sorts or groups at a time, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 500_000
+
 
 # Size of the sketch that finds the limits; its rank error is a few 100,000ths of all rows.
 SKETCH_SIZE = 65_535
@@ -38,10 +41,14 @@ COMPARED_ONE_BY_ONE = 16
 
 @dataclass(frozen=True)
 class Buckets:
-    """Ranges of the order column that hold about as many rows each; ``limits`` start all but the first."""
+    """Ranges of the order column that hold about as many rows each; ``limits`` start all but the first.
+
+    ``rows`` is how many rows they were planned for.
+    """
 
     order_col: str
     limits: tuple[int, ...] = ()
+    rows: int = 0
 
     @property
     def count(self) -> int:
@@ -71,11 +78,22 @@ def plan_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
     rows = df.agg(F.count(order_col)).first()[0]
     count = -(-rows // max(1, rows_per_bucket))
     if count <= 1:
-        return Buckets(order_col)
+        return Buckets(order_col, rows=rows)
     ranks = ", ".join(f"{i / count}D" for i in range(1, count))
     sketch = f"kll_sketch_agg_bigint(`{order_col}`, {SKETCH_SIZE})"
     limits = df.agg(F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array({ranks}))")).first()[0]
-    return Buckets(order_col, tuple(sorted(set(limits))))
+    return Buckets(order_col, tuple(sorted(set(limits))), rows)
+
+
+def spread(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Hash-partition ``df`` by ``columns`` over enough tasks for ``rows`` rows, about ROWS_PER_TASK each at most.
+
+    So few rows that one task can take them all are left to Spark to put together.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df.repartition(*columns)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *columns)
 
 
 def exclusive_prefix_max(

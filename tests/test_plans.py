@@ -8,8 +8,10 @@ import pytest
 from kelvin.jobs import keyed_jobs as kj
 from kelvin.jobs import readings_jobs as rj
 from kelvin.jobs import time_jobs as tj
+from kelvin.operators import windows
 from kelvin.operators import keyed as K
 from kelvin.operators import lateness as L
+from kelvin.plans import segmented
 from kelvin.plans.segmented import plan_buckets
 from kelvin.sources.tables import read_table
 
@@ -101,3 +103,12 @@ def test_buckets_are_even_beside_outliers_and_gaps(spark, rows_per_bucket):
     counts = [r["count"] for r in rows.groupBy(buckets.column().alias("bucket")).count().collect()]
     assert sum(counts) == 40_001 and len(counts) == buckets.count
     assert max(counts) < 2 * rows_per_bucket
+
+
+def many_readings(spark):
+    return spark.range(1000).selectExpr("id AS seq", "concat('s', id % 50) AS sensor_id", "id * 1000 AS ts_ms", "double(id % 7) AS temperature")
+
+
+def test_more_readings_are_summed_up_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
+    assert windows.tumbling_summary(many_readings(spark)).rdd.getNumPartitions() >= 10
