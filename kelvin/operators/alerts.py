@@ -37,6 +37,7 @@ from kelvin.plans.segmented import (
     in_bucket,
     plan_buckets,
     running_in_bucket,
+    spread,
 )
 
 TIMER_MS = 1000
@@ -178,7 +179,8 @@ def rising_alert(
     the previous value, unless ``initial`` gives it one to compare with.
     """
     buckets = buckets or plan_buckets(readings, "seq", rows_per_bucket)
-    return _fired(_segments(_steps(readings, initial, rows_per_bucket, buckets)), _fold_segments(timer_ms))
+    segments = _segments(_steps(readings, initial, rows_per_bucket, buckets))
+    return _fired(segments, _fold_segments(timer_ms), buckets.rows)
 
 
 def rising_alert_as_written(
@@ -193,14 +195,14 @@ def rising_alert_as_written(
     """
     buckets = plan_buckets(readings, "seq", rows_per_bucket)
     segments = _segments_between_timers(_steps(readings, 0.0, rows_per_bucket, buckets), timer_ms)
-    return _fired(segments, _fold_running_timers(timer_ms))
+    return _fired(segments, _fold_running_timers(timer_ms), buckets.rows)
 
 
-def _fired(segments: DataFrame, fold: Callable) -> DataFrame:
-    """Fold each segment on its own and describe the timers that fired."""
+def _fired(segments: DataFrame, fold: Callable, rows: int) -> DataFrame:
+    """Fold each segment on its own and describe the timers that fired; ``segments`` has about ``rows`` rows."""
     keys = ["sensor_id", "segment"]
     fired = (
-        segments.repartition(*keys)
+        spread(segments, rows, *keys)
         .sortWithinPartitions(*keys, "seq")
         .select("sensor_id", "segment", "ts_ms", "rise", "fall")
         .mapInPandas(fold, schema=FIRED_SCHEMA)

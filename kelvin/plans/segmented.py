@@ -157,7 +157,7 @@ def keyed_segments(
     # Filtered here, since the join with the carries would filter only one of its sides early.
     for name in (*keys, order_col):
         df = df.where(F.col(name).isNotNull())
-    seg = df.withColumn(BUCKET, buckets.column()).repartition(*keys, BUCKET)
+    seg = spread(df.withColumn(BUCKET, buckets.column()), buckets.rows, *keys, BUCKET)
     if dedup:
         w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
         seg = seg.withColumn("_prev_order", F.lag(order_col).over(w)).where(

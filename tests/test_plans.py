@@ -8,7 +8,7 @@ import pytest
 from kelvin.jobs import keyed_jobs as kj
 from kelvin.jobs import readings_jobs as rj
 from kelvin.jobs import time_jobs as tj
-from kelvin.operators import windows
+from kelvin.operators import alerts, windows
 from kelvin.operators import keyed as K
 from kelvin.operators import lateness as L
 from kelvin.plans import segmented
@@ -109,6 +109,17 @@ def many_readings(spark):
     return spark.range(1000).selectExpr("id AS seq", "concat('s', id % 50) AS sensor_id", "id * 1000 AS ts_ms", "double(id % 7) AS temperature")
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        alerts.rising_alert,
+    ],
+)
+def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
+    monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
+    assert operator(many_readings(spark), rows_per_bucket=250).rdd.getNumPartitions() >= 10
+
+
 def test_more_readings_are_summed_up_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
     assert windows.tumbling_summary(many_readings(spark)).rdd.getNumPartitions() >= 10
