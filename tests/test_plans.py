@@ -113,6 +113,7 @@ def many_readings(spark):
     "operator",
     [
         alerts.rising_alert,
+        alerts.alert_feed,
     ],
 )
 def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
