@@ -114,6 +114,7 @@ def many_readings(spark):
     [
         alerts.rising_alert,
         alerts.alert_feed,
+        alerts.rising_alert_as_written,
     ],
 )
 def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
