@@ -115,6 +115,7 @@ def many_readings(spark):
         alerts.rising_alert,
         alerts.alert_feed,
         alerts.rising_alert_as_written,
+        K.jump_alert,
     ],
 )
 def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
