@@ -116,6 +116,7 @@ def many_readings(spark):
         alerts.alert_feed,
         alerts.rising_alert_as_written,
         K.jump_alert,
+        K.jump_alert_zero_start,
     ],
 )
 def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
