@@ -182,24 +182,20 @@ _JUMP_OUT = "file_name string, line_no long, sensor_id string, previous double,
 def _jump_state(threshold: float):
     def fn(key, pdfs, state):
         (sid,) = key
-        has_prev = state.exists
-        prev = state.get[0] if has_prev else float("nan")
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(LINE_ORDER, kind="stable")
+        prev = state.get[0] if state.exists else float("nan")
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        # Each file's name is compared with others once, not on every line.
+        files, _ = pd.factorize(pdf["file_name"], sort=True)
+        pdf = pdf.iloc[np.lexsort((pdf["line_no"], files, pdf["landed_at"]))]
         temps = pdf["temperature"].to_numpy(dtype=float)
-        files = pdf["file_name"].to_numpy()
-        nos = pdf["line_no"].to_numpy()
-        out_f, out_n, out_p, out_t = [], [], [], []
-        for i, t in enumerate(temps):
-            if has_prev and not math.isnan(t) and not math.isnan(prev) and abs(t - prev) > threshold:
-                out_f.append(files[i]); out_n.append(int(nos[i])); out_p.append(prev); out_t.append(t)
-            prev, has_prev = t, True
-        state.update((float(prev),))
-        if not out_f:
-            return
-        yield pd.DataFrame(
-            {"file_name": out_f, "line_no": pd.array(out_n, dtype="int64"), "sensor_id": sid,
-             "previous": pd.array(out_p, dtype="float64"), "temperature": pd.array(out_t, dtype="float64")}
-        )
+        previous = np.concatenate([[prev], temps[:-1]])
+        with np.errstate(invalid="ignore"):
+            jumps = np.abs(temps - previous) > threshold
+        state.update((float(temps[-1]),))
+        if jumps.any():
+            yield pdf.loc[jumps, ["file_name", "line_no", "temperature"]].assign(sensor_id=sid, previous=previous[jumps])[
+                ["file_name", "line_no", "sensor_id", "previous", "temperature"]
+            ]
 
     return fn
 
@@ -211,19 +207,20 @@ def jump_alert_stream(
     """Alerts on jumps above ``threshold`` from each sensor's previous valid reading.
 
     The last value per sensor is checkpointed state that never expires. Two
-    queries share the source: the alerts, and the quarantine of bad lines.
+    queries share the source: the alerts, and the quarantine of bad lines. Each
+    remembers only its own kind of lines to know those that land again.
     """
-    parsed = P.with_parsed(each_file_once(lines))
-    valid = parsed.where(F.col("_p.reason").isNull()).select(
+    parsed = P.with_parsed(lines)
+    valid = each_file_once(parsed.where(F.col("_p.reason").isNull()).select(
         "file_name", "line_no", "landed_at",
         F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.temperature").alias("temperature"),
-    )
+    ))
     alerts = valid.groupBy("sensor_id").applyInPandasWithState(
         _jump_state(threshold), _JUMP_OUT, "previous double", "append", GroupStateTimeout.NoTimeout
     )
-    rejects = parsed.where(F.col("_p.reason").isNotNull()).select(
+    rejects = each_file_once(parsed.where(F.col("_p.reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_p.reason").alias("reason")
-    )
+    ))
     qa = _trigger(
         alerts.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/alerts"),
         available_now, interval,

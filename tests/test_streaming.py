@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import timeit
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
@@ -236,3 +239,18 @@ def test_batch_carry_reads_the_latest_earlier_batch(spark, tmp_path):
     assert carry.before(3) == {"max": 5}
     assert carry.before(4) == {"max": 9}
     assert carry.latest() == {"max": 9}
+
+
+def test_jump_alert_stream_remembers_each_line_in_one_query_only(spark, tmp_path):
+    texts = ["a, 1, 20.0", "a, 2, 40.0", "bad", "worse", "a"]  # made up for the test
+    landed = pa.table({
+        "file_name": ["f"] * 5, "line_no": range(1, 6), "line": texts,
+        "landed_at": pa.array([datetime(2026, 3, 2, tzinfo=timezone.utc)] * 5, pa.timestamp("us", tz="UTC")),
+    })
+    land(str(tmp_path / "landing"), [landed], 0)
+    stream = landed_table_stream(spark, str(tmp_path / "landing"), schemas.READING_LINES)
+    queries = J.jump_alert_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    for q in queries:
+        q.awaitTermination()
+    remembered = [max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"] if "dedup" in op["operatorName"].lower()) for q in queries]
+    assert remembered == [2, 3]
