@@ -623,19 +623,24 @@ def _jump_with_expiry(threshold: float, idle_ms: int):
             state.remove()
             return
         prev, seen_us, last_seq = state.get if state.exists else (None, 0, None)
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        out = []
-        for seq, t, received_us in zip(*(pdf[c].tolist() for c in ("seq", "temperature", "received_us")), strict=True):
-            if last_seq is not None and seq <= last_seq:
-                continue  # a redelivered copy
-            if prev is not None and received_us - seen_us < idle_ms * 1000 and abs(t - prev) > threshold:
-                out.append((seq, key[0], prev, t))
-            prev, seen_us, last_seq = t, received_us, seq
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("seq")
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]  # the others are redelivered copies
+        jumps = np.zeros(len(pdf), bool)
+        if len(pdf):
+            temps, received_us = pdf["temperature"].to_numpy(dtype=float), pdf["received_us"].to_numpy()
+            previous = np.concatenate([[np.nan if prev is None else prev], temps[:-1]])
+            waited_us = np.diff(received_us, prepend=seen_us)
+            with np.errstate(invalid="ignore"):
+                jumps = (waited_us < idle_ms * 1000) & (np.abs(temps - previous) > threshold)
+            prev, seen_us, last_seq = float(temps[-1]), int(received_us[-1]), int(pdf["seq"].iloc[-1])
         state.update((prev, seen_us, last_seq))
         # The watermark trails the newest reading, so no reading can still come that this value counts for.
         state.setTimeoutTimestamp(max(seen_us // 1000 + idle_ms, state.getCurrentWatermarkMs()) + 1)
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "sensor_id", "previous", "temperature"])
+        if jumps.any():
+            yield pdf.loc[jumps, ["seq", "temperature"]].assign(sensor_id=key[0], previous=previous[jumps])[
+                ["seq", "sensor_id", "previous", "temperature"]
+            ]
 
     return fn
 

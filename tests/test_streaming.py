@@ -254,3 +254,40 @@ def test_jump_alert_stream_remembers_each_line_in_one_query_only(spark, tmp_path
         q.awaitTermination()
     remembered = [max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"] if "dedup" in op["operatorName"].lower()) for q in queries]
     assert remembered == [2, 3]
+
+
+class FreshState:
+    """Stands in for a sensor's state before its first reading."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.value = value
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+
+def test_jump_alert_ttl_is_faster_than_a_loop_over_the_readings():
+    n = 400_000
+    rows = pd.DataFrame({"seq": np.arange(n), "temperature": np.arange(n) % 12.0, "received_us": np.arange(n) * 1000})
+
+    def loop():
+        previous, found = 0.0, 0
+        for _, t, _ in zip(*(rows[c].tolist() for c in rows), strict=True):
+            if abs(t - previous) > 10:
+                found += 1
+            previous = t
+        return found
+
+    def fold():
+        return sum(len(x) for x in J._jump_with_expiry(10.0, 600_000)(("a",), iter([rows]), FreshState()))
+
+    def least_seconds(run):
+        return min(timeit.repeat(run, number=1, repeat=3))
+
+    assert fold() == loop() == n // 12
+    assert least_seconds(fold) < least_seconds(loop)
