@@ -117,6 +117,7 @@ def many_readings(spark):
         alerts.rising_alert_as_written,
         K.jump_alert,
         K.jump_alert_zero_start,
+        K.rolling_reduce,
     ],
 )
 def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator):
