@@ -23,6 +23,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from kelvin.llm.components import connected_components
 from kelvin.llm.scratch import written
-from kelvin.llm.words import WordHashes, mix, shingles, text_slices
+from kelvin.llm.words import SLICE_BYTES, mix, shingle_sets, text_slices
 from kelvin.llm.workers import returning_memory
 
 #: Sets, and n-grams of all its sets, in one block of a large group; a task holds two blocks.
@@ -226,14 +227,18 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return [(i, tree.find(i)) for i in range(len(sets)) if tree.find(i) != i]
 
 
+def _sets(batch: pa.RecordBatch, words_per_ngram: int) -> list[np.ndarray]:
+    """The sorted n-gram set of each text."""
+    ngrams, ends = shingle_sets(batch, words_per_ngram)
+    return [ngrams[start:end] for start, end in pairwise(ends.tolist())]
+
+
 def _repeated_ngrams(words_per_ngram: int):
     """N-grams that a batch of documents holds in more than one of them, with how many."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in text_slices(batches, TASK_BYTES):
-            sets = (np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text"))
-            ngrams = np.concatenate([np.empty(0, np.uint64), *sets])
+            ngrams, _ = shingle_sets(batch, words_per_ngram)
             ngrams.sort()
             # Runs of equal n-grams start and end where "like the one before" changes.
             alike = np.zeros(len(ngrams) + 1, np.int8)
@@ -262,15 +267,14 @@ def _set_digests(words_per_ngram: int):
     """Per document the size of its set and two hashes that tell whether sets are equal."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in text_slices(batches, TASK_BYTES):
-            found = np.empty((3, batch.num_rows), np.int64)
-            for i, text in enumerate(batch.column("text")):
-                ngrams = np.unique(shingles(hashes.of(text.as_py()), words_per_ngram))
-                hashed, turned = mix(ngrams), mix(~ngrams)
-                found[:, i] = (
-                    len(ngrams), hashed.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(turned, initial=np.uint64(0)).view(np.int64)
-                )
+        for batch in text_slices(batches, SLICE_BYTES):
+            ngrams, ends = shingle_sets(batch, words_per_ngram)
+            found = np.zeros((3, batch.num_rows), np.int64)
+            found[0] = np.diff(ends)
+            filled = np.flatnonzero(found[0])
+            if len(filled):
+                found[1, filled] = np.add.reduceat(mix(ngrams), ends[filled]).view(np.int64)
+                found[2, filled] = np.bitwise_xor.reduceat(mix(~ngrams), ends[filled]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, found)], names=["doc_id", "n_shingles", "set_sum", "set_xor"]
             )
@@ -295,10 +299,9 @@ def _part_holders(words_per_ngram: int, percent: int, common_table):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, similarity, common = WordHashes(), Similarity(percent), common_table.value
+        similarity, common = Similarity(percent), common_table.value
         for batch in text_slices(batches, TASK_BYTES):
-            sets = (np.unique(shingles(hashes.of(t.as_py()), words_per_ngram)) for t in batch.column("text"))
-            keys = [similarity.part_keys(s, common) if len(s) else s for s in sets]
+            keys = [similarity.part_keys(s, common) if len(s) else s for s in _sets(batch, words_per_ngram)]
             docs = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(k) for k in keys])
             parts = np.concatenate([np.empty(0, np.uint64), *keys])
             del keys
@@ -340,7 +343,7 @@ def _join_groups(words_per_ngram: int, percent: int):
     """Links within each (group, block pair) of rows that come sorted by it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, key, docs, sets = WordHashes(), None, [], []
+        key, docs, sets = None, [], []
 
         def links() -> pa.RecordBatch:
             pairs = linked_sets(sets, percent)
@@ -348,15 +351,15 @@ def _join_groups(words_per_ngram: int, percent: int):
                 [pa.array([docs[p[side]] for p in pairs], pa.int64()) for side in (0, 1)], names=["a", "b"]
             )
 
-        for batch in batches:
-            for *group, doc, text in zip(*(batch.column(c) for c in ("cluster", "block", "other", "doc_id", "text")), strict=True):
-                group = [g.as_py() for g in group]
+        for batch in text_slices(batches, SLICE_BYTES):
+            columns = (batch.column(c).to_pylist() for c in ("cluster", "block", "other", "doc_id"))
+            for *group, doc, ngrams in zip(*columns, _sets(batch, words_per_ngram), strict=True):
                 if key != group:
                     if len(sets) > 1:
                         yield links()
                     key, docs, sets = group, [], []
-                docs.append(doc.as_py())
-                sets.append(np.unique(shingles(hashes.of(text.as_py()), words_per_ngram)))
+                docs.append(doc)
+                sets.append(ngrams)
         if len(sets) > 1:
             yield links()
 

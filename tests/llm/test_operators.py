@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kelvin.llm import chat, components, language, near, pieces, quality, sharding, spans, tiling, topk
+from kelvin.llm import chat, components, language, near, pieces, quality, sharding, spans, tiling, topk, words
 
 WORDS = [a + b for a in "ba be bi bo bu da de di do du".split() for b in "lan ler mis nor pat quel rav sot tin vor".split()]
 
@@ -79,6 +80,35 @@ def test_similar_documents_of_nothing(spark):
     assert near.near_duplicates(empty_docs(spark)).count() == 0
 
 
+def word_runs(text, n):
+    found = words.split_words(text)
+    return {tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_shingle_sets_equal_sets_of_word_runs(n):
+    # Made-up words of all lengths, with zero bytes and with white space that only Unicode knows.
+    pieces, rng = ["a", "B", "b", "\0", "a\0", "é", "\u3000", "\x85", *("x" * k for k in (7, 8, 9, 16, 17, 64, 65, 200))], random.Random(5)
+    texts = [None, "", " ", "a", " a b ", *("".join(rng.choice(pieces) + rng.choice(["", " ", "\t\n", "\r\x0b\x0c"]) for _ in range(rng.randrange(30))) for _ in range(500))]
+    batch = pa.RecordBatch.from_arrays([pa.array(["left out", *texts])], names=["text"]).slice(1)
+    found, ends = words.shingle_sets(batch, n)
+    expected = [word_runs(text, n) for text in texts]
+    assert np.diff(ends).tolist() == [len(runs) for runs in expected]
+    assert len(np.unique(found)) == len(set().union(*expected))
+    assert all((a[1:] > a[:-1]).all() for a in np.split(found, ends[1:-1]))
+
+
+def test_shingle_sets_take_less_time_than_word_by_word():
+    rng = random.Random(6)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(str(rng.randrange(50_000)) for _ in range(400)) for _ in range(1000)])], names=["text"])
+    start, hashes = time.process_time(), words.WordHashes()
+    one_by_one = [np.unique(words.shingles(hashes.of(text.as_py()), 3)) for text in batch.column("text")]
+    middle = time.process_time()
+    _, ends = words.shingle_sets(batch, 3)
+    assert time.process_time() - middle < middle - start
+    assert np.diff(ends).tolist() == [len(a) for a in one_by_one]
+
+
 def test_parts_of_sets_take_little_room_in_the_shuffle():
     parts = np.sort(np.random.default_rng(1).integers(0, 2**38, 600, dtype=np.uint64))
     docs = np.random.default_rng(2).integers(10**12, 10**12 + 2000, 600)
