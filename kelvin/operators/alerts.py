@@ -71,31 +71,31 @@ def _steps(readings: DataFrame, initial: float | None, rows_per_bucket: int, buc
     )
 
 
-def _segments(steps: DataFrame) -> DataFrame:
+def _segments(steps: DataFrame, planned: int) -> DataFrame:
     """Add ``segment``: the number of falls before the row (a fall closes its segment)."""
     falls = F.col("fall").cast("long")
-    numbered = _counted(steps, falls)
+    numbered = _counted(steps, falls, planned)
     return numbered.select("seq", "sensor_id", "ts_ms", "rise", "fall", (F.col("_count") - falls).alias("segment"))
 
 
-def _counted(rows: DataFrame, value: Column) -> DataFrame:
-    """Add ``_count``: the sum of ``value`` over the sensor's rows up to this one; ``rows`` are bucketed."""
+def _counted(rows: DataFrame, value: Column, planned: int) -> DataFrame:
+    """Add ``_count``: the sum of ``value`` over the sensor's rows up to this one; ``rows`` are in buckets for ``planned`` rows."""
     joined = carry_from_earlier_buckets(
-        rows, KEY, {"_sum": F.sum(value)}, {"_c_sum": F.sum("_sum").over(earlier_buckets(KEY))}
+        rows, KEY, {"_sum": F.sum(value)}, {"_c_sum": F.sum("_sum").over(earlier_buckets(KEY))}, planned
     )
     return joined.withColumn(
         "_count", F.coalesce(F.col("_c_sum"), F.lit(0)) + F.sum(value).over(running_in_bucket(KEY, "seq"))
     ).drop("_c_sum")
 
 
-def _segments_between_timers(steps: DataFrame, timer_ms: int) -> DataFrame:
+def _segments_between_timers(steps: DataFrame, timer_ms: int, planned: int) -> DataFrame:
     """Add ``segment``: how many rows up to this one came when no timer can have been left running."""
     joined = carry_from_earlier_buckets(
-        steps, KEY, {"_max": F.max("ts_ms")}, {"_c_max": F.max("_max").over(earlier_buckets(KEY))}
+        steps, KEY, {"_max": F.max("ts_ms")}, {"_c_max": F.max("_max").over(earlier_buckets(KEY))}, planned
     )
     earlier = F.greatest("_c_max", F.max("ts_ms").over(in_bucket(KEY, "seq").rowsBetween(Window.unboundedPreceding, -1)))
     idle = F.coalesce(F.col("ts_ms") - F.lit(timer_ms) >= earlier, F.lit(False)).cast("long")
-    return _counted(joined.withColumn("_idle", idle), F.col("_idle")).select(
+    return _counted(joined.withColumn("_idle", idle), F.col("_idle"), planned).select(
         "seq", "sensor_id", "ts_ms", "rise", (F.col("fall") | F.col("from_zero")).alias("fall"), F.col("_count").alias("segment")
     )
 
@@ -179,7 +179,7 @@ def rising_alert(
     the previous value, unless ``initial`` gives it one to compare with.
     """
     buckets = buckets or plan_buckets(readings, "seq", rows_per_bucket)
-    segments = _segments(_steps(readings, initial, rows_per_bucket, buckets))
+    segments = _segments(_steps(readings, initial, rows_per_bucket, buckets), buckets.rows)
     return _fired(segments, _fold_segments(timer_ms), buckets.rows)
 
 
@@ -194,7 +194,7 @@ def rising_alert_as_written(
     reading is compared with 0.0. Timers left at end of input fire.
     """
     buckets = plan_buckets(readings, "seq", rows_per_bucket)
-    segments = _segments_between_timers(_steps(readings, 0.0, rows_per_bucket, buckets), timer_ms)
+    segments = _segments_between_timers(_steps(readings, 0.0, rows_per_bucket, buckets), timer_ms, buckets.rows)
     return _fired(segments, _fold_running_timers(timer_ms), buckets.rows)
 
 

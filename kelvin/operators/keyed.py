@@ -21,6 +21,7 @@ from kelvin.plans.segmented import (
     first_bucket,
     in_bucket,
     keyed_segments,
+    plan_buckets,
     running_in_bucket,
 )
 
@@ -37,17 +38,16 @@ def rolling_sum(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
     Doubles are added as they are: NaN, or both infinities, make the total NaN
     from there on.
     """
-    seg = keyed_segments(
-        _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature"),
-        KEY, "seq", rows_per_bucket,
-    )
+    readings = _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature")
+    buckets = plan_buckets(readings, "seq", rows_per_bucket)
+    seg = keyed_segments(readings, KEY, "seq", buckets=buckets)
     summaries = {"_sum": F.sum("temperature"), "_first_ts": F.min_by("ts_ms", "seq"), "_first_seq": F.min("seq")}
     carries = {
         "_c_sum": F.sum("_sum").over(earlier_buckets(KEY)),
         "_c_first_ts": F.first("_first_ts").over(first_bucket(KEY)),
         "_c_first_seq": F.first("_first_seq").over(first_bucket(KEY)),
     }
-    joined = carry_from_earlier_buckets(seg, KEY, summaries, carries)
+    joined = carry_from_earlier_buckets(seg, KEY, summaries, carries, buckets.rows)
     total = F.coalesce("_c_sum", F.lit(0.0)) + F.sum("temperature").over(running_in_bucket(KEY, "seq"))
     return joined.select(
         "seq",
@@ -62,16 +62,15 @@ def rolling_reduce(
     readings: DataFrame, increment: float = 10.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """The sample reduce: first reading unchanged; the n-th gives (first ts + n - 1, t + increment)."""
-    seg = keyed_segments(
-        _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature"),
-        KEY, "seq", rows_per_bucket,
-    )
+    readings = _readings_with_temperature(readings).select("seq", "sensor_id", "ts_ms", "temperature")
+    buckets = plan_buckets(readings, "seq", rows_per_bucket)
+    seg = keyed_segments(readings, KEY, "seq", buckets=buckets)
     summaries = {"_rows": F.count("temperature"), "_first_ts": F.min_by("ts_ms", "seq")}
     carries = {
         "_c_rows": F.sum("_rows").over(earlier_buckets(KEY)),
         "_c_first_ts": F.first("_first_ts").over(first_bucket(KEY)),
     }
-    joined = carry_from_earlier_buckets(seg, KEY, summaries, carries)
+    joined = carry_from_earlier_buckets(seg, KEY, summaries, carries, buckets.rows)
     n = F.coalesce(F.col("_c_rows"), F.lit(0)) + F.row_number().over(in_bucket(KEY, "seq"))
     return joined.select(
         "seq",
@@ -98,11 +97,13 @@ def with_previous(
     With ``keep_bucket`` the rows keep their bucket column, by which they stay
     partitioned, so that further scans need no exchange.
     """
-    seg = keyed_segments(readings, keys, order_col, rows_per_bucket, dedup=dedup, buckets=buckets)
+    buckets = buckets or plan_buckets(readings, order_col, rows_per_bucket)
+    seg = keyed_segments(readings, keys, order_col, dedup=dedup, buckets=buckets)
     # The last row is kept whole, so that both sides of the join read the same columns.
     last = F.max_by(F.struct(*[c for c in readings.columns if c not in keys]), order_col)
     joined = carry_from_earlier_buckets(
-        seg, keys, {"_last": last}, {"_c_last": F.lag(f"_last.{value}").over(Window.partitionBy(*keys).orderBy(BUCKET))}
+        seg, keys, {"_last": last}, {"_c_last": F.lag(f"_last.{value}").over(Window.partitionBy(*keys).orderBy(BUCKET))},
+        buckets.rows,
     )
     prev_in = F.lag(value).over(in_bucket(keys, order_col))
     first_in = F.row_number().over(in_bucket(keys, order_col)) == 1

@@ -11,8 +11,10 @@ consecutive ``seq`` values:
 3. a small window over the summaries carries the totals of all earlier buckets;
 4. the carried value is joined back and combined with the in-bucket scan.
 
-The summaries hold one row per (key, bucket), so step 3 is cheap, and the
-global carry (no key) holds one row per bucket, a number the planner bounds.
+The summaries hold one row per (key, bucket). Keys and buckets both grow with the
+rows, so of many small keys there are nearly as many summaries as rows, and step 3
+takes more tasks for more rows too. The global carry (no key) holds one row per
+bucket, a number the planner bounds.
 """
 
 from __future__ import annotations
@@ -171,16 +173,19 @@ def carry_from_earlier_buckets(
     keys: list[str],
     summaries: dict[str, Column],
     carries: dict[str, Column],
+    rows: int,
 ) -> DataFrame:
     """Join to each (key, bucket) the combination of the key's earlier buckets.
 
     ``summaries`` are aggregates per (key, bucket); ``carries`` are window
     expressions over them, written with ``earlier_buckets`` or ``first_bucket``.
-    If the summaries and the
+    ``rows`` is how many rows ``seg`` was planned for. If the summaries and the
     caller's result need the same columns of ``seg``, Spark reads and shuffles the
     rows once for both.
     """
     summary = seg.groupBy(*keys, BUCKET).agg(*[c.alias(n) for n, c in summaries.items()])
+    if rows > ROWS_PER_TASK * int(seg.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        summary = spread(summary, rows, *keys)
     carry = summary.select(*keys, BUCKET, *[c.alias(n) for n, c in carries.items()])
     return seg.join(carry, [*keys, BUCKET])
 

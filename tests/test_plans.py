@@ -3,12 +3,14 @@ and operators built from expressions run no Python."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kelvin.jobs import keyed_jobs as kj
 from kelvin.jobs import readings_jobs as rj
 from kelvin.jobs import time_jobs as tj
-from kelvin.operators import alerts, windows
+from kelvin.operators import alerts, incidents, windows
 from kelvin.operators import keyed as K
 from kelvin.operators import lateness as L
 from kelvin.plans import segmented
@@ -128,3 +130,16 @@ def test_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch, operator)
 def test_more_readings_are_summed_up_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
     assert windows.tumbling_summary(many_readings(spark)).rdd.getNumPartitions() >= 10
+
+
+def test_more_alerts_are_joined_into_incidents_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
+    alerts_of_many = many_readings(spark).selectExpr("sensor_id", "concat('kind', seq % 2) AS alert_type", "ts_ms AS event_ms", "temperature")
+    found = incidents.alert_incidents(alerts_of_many, gap_ms=1000, rows_per_bucket=250)
+    assert found.rdd.getNumPartitions() >= 10
+
+
+def test_summaries_of_many_keys_are_carried_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(segmented, "ROWS_PER_TASK", 100)
+    plan = plan_text(K.jump_alert(many_readings(spark), rows_per_bucket=250))
+    assert re.search(r"hashpartitioning\(sensor_id#\d+, 10\), REPARTITION_BY_NUM", plan)
